@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from couponlens.functions import duck_sql as q
 from couponlens.operators import consumption as cons
 from couponlens.operators import timing, usage
 from couponlens.plans.inputs import offline, online_scan
@@ -22,6 +23,9 @@ from couponlens.plans.online_jobs import (
 from couponlens.sources import sinks
 from couponlens.sources.workspace import new_output_dir
 
+MERCHANT_POSITIVE_RATIO_TOP10_SQL = cons.MERCHANT_POSITIVE_RATIO_TOP10_SQL
+COUPON_TIME_DISTRIBUTION_SQL = timing.COUPON_TIME_DISTRIBUTION_SQL
+
 
 def merchant_table_roundtrip(spark: SparkSession, data_dir: str, table: str = CONSUMPTION_TABLE) -> DataFrame:
     """Save the merchant counts as a managed table, replacing any earlier one, and read it by name."""
@@ -67,3 +71,19 @@ def time_distribution_text_report(spark: SparkSession, data_dir: str, out_dir: s
     dist = timing.time_distribution(offline(spark, data_dir))
     sinks.write_text_report(dist.select(time_report_line().alias("value")), path)
     return sinks.read_text_report(spark, path)
+
+
+_USAGE_LINES = f"""WITH {q.ONLINE_SCAN_CTE},
+c AS (SELECT coupon, count(*) AS uses FROM online_scan
+      WHERE coupon IS NOT NULL AND use_date IS NOT NULL GROUP BY coupon)"""
+
+COUPON_USAGE_TEXT_REPORT_SQL = f"""{_USAGE_LINES}
+SELECT row_number() OVER (ORDER BY uses DESC, coupon) AS line_no, coupon || ' ' || uses::VARCHAR AS line FROM c"""
+
+MERCHANT_RATIO_TEXT_REPORT_SQL = f"""SELECT row_number() OVER (ORDER BY pos_ratio DESC, pos_cnt DESC, Merchant_id) AS line_no,
+       Merchant_id::VARCHAR || ' ' || printf('%.6f', pos_ratio) || ' ' || pos_cnt::VARCHAR || ' ' || total_cnt::VARCHAR AS line
+FROM ({MERCHANT_POSITIVE_RATIO_TOP10_SQL}) t"""
+
+TIME_DISTRIBUTION_TEXT_REPORT_SQL = f"""SELECT row_number() OVER (ORDER BY Coupon_id) AS line_no,
+       Coupon_id || ' ' || p_early::VARCHAR || ' ' || p_mid::VARCHAR || ' ' || p_late::VARCHAR AS line
+FROM ({COUPON_TIME_DISTRIBUTION_SQL}) t"""

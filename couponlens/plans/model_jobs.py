@@ -177,3 +177,23 @@ def numeric_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
         [("feature", StringType()), ("weight", DoubleType()), ("feature_std", DoubleType()),
          ("scaled_weight", DoubleType()), ("importance", IntegerType())],
     )
+
+
+def _fixed_score_auc_sql() -> str:
+    from couponlens.operators.features import REDEMPTION_TRAINING_SAMPLES_SQL
+
+    return f"""WITH s AS (
+  SELECT round((1.0 - discount_rate_f)::DECIMAL(38, 12), 6)::DOUBLE AS score, label
+  FROM ({REDEMPTION_TRAINING_SAMPLES_SQL}) t),
+g AS (SELECT score, count(*) FILTER (WHERE label = 1.0) AS p, count(*) FILTER (WHERE label <> 1.0) AS n
+      FROM s GROUP BY score),
+c AS (SELECT *, coalesce(sum(n) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS n_below
+      FROM g)
+SELECT sum(p)::BIGINT AS n_pos, sum(n)::BIGINT AS n_neg,
+       CASE WHEN sum(p) > 0 AND sum(n) > 0
+            THEN (sum(p * n_below) + 0.5 * sum(p * n)) / (sum(p)::DOUBLE * sum(n)::DOUBLE) END AS auc
+FROM c"""
+
+
+# Exact AUC of the fixed discount score by the rank formula, ties counted one half, as DuckDB SQL.
+ROC_AUC_FIXED_SCORE_SQL = _fixed_score_auc_sql()

@@ -200,3 +200,19 @@ def offline_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     sinks.write_parquet(quarantine, f"{out}/offline_quarantine")
     # Read with the written schema, so recv_month stays text rather than an inferred date.
     return spark.read.schema(typed.schema).parquet(f"{out}/offline_typed").select(*typed.columns)
+
+
+def _ingest_sql() -> str:
+    from couponlens.functions import duck_sql as q
+
+    terms = q.discount_terms("Discount_rate")
+    return f"""WITH {q.OFFLINE_DATED_CTE}
+SELECT User_id, Merchant_id, Coupon_id, Discount_rate, Distance, Date_received, Date, recv_date, use_date,
+       {q.distance_value('Distance')} AS distance_f, {terms['discount_rate_f']} AS discount_rate_f,
+       strftime(recv_date, '%Y-%m') AS recv_month
+FROM offline_dated
+WHERE NOT (Date_received IS NOT NULL AND recv_date IS NULL) AND NOT (Date IS NOT NULL AND use_date IS NULL)"""
+
+
+# Typed offline rows as DuckDB SQL: the rows the ingest job keeps.
+OFFLINE_LOG_INGEST_SQL = _ingest_sql()

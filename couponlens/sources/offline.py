@@ -26,3 +26,14 @@ def offline_scan(records: DataFrame) -> DataFrame:
 
 def scoring_scan(records: DataFrame) -> DataFrame:
     return null_token_scan(records, SCORING_COLUMNS)
+
+
+def _null_token_scan_sql(table: str, columns: list[str]) -> str:
+    from couponlens.functions.duck_sql import missing
+
+    return "SELECT " + ", ".join(f"{missing(c)} AS {c}" for c in columns) + f" FROM {table}"
+
+
+# The missing rule as DuckDB SQL over the offline and scoring tables.
+OFFLINE_NULL_TOKEN_SCAN_SQL = _null_token_scan_sql("offline_records", OFFLINE_COLUMNS)
+SCORING_NULL_TOKEN_SCAN_SQL = _null_token_scan_sql("scoring_records", SCORING_COLUMNS)

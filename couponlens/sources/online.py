@@ -101,3 +101,13 @@ def consumption_class(coupon: str = "coupon", use_date: str = "use_date") -> Col
         .when(c.isNotNull() & d.isNotNull(), F.lit("positive"))
         .otherwise(F.lit("none"))
     )
+
+
+def _positional_scan_sql() -> str:
+    from couponlens.functions.duck_sql import ONLINE_SCAN_CTE
+
+    return f"WITH {ONLINE_SCAN_CTE}\nSELECT file_name, line_no, merchant, coupon, use_date FROM online_scan"
+
+
+# The positional scan as DuckDB SQL over the online_lines table.
+ONLINE_POSITIONAL_SCAN_SQL = _positional_scan_sql()

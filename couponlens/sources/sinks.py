@@ -66,8 +66,7 @@ def read_text_report(spark: SparkSession, path: str) -> DataFrame:
     part gives each part's starting line number.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .text(path)
+        spark.read.text(path, wholetext=True)
         .select(F.col("value"), F.col("_metadata.file_name").alias("file"))
     )
     name_pattern = r"^part-([0-9]+)-.*?(?:-c([0-9]+))?\.txt"
