@@ -1,6 +1,6 @@
 """Column expressions for the rules every job shares."""
 
-from couponlens.functions.rules import (  # noqa: F401
+from couponlens.functions.rules import (
     NULL_TOKEN,
     ONLINE_HEADER,
     compact_date,
@@ -13,4 +13,20 @@ from couponlens.functions.rules import (  # noqa: F401
     null_token,
     used_within,
 )
-from couponlens.functions.text import python_float_text, six_decimals  # noqa: F401
+from couponlens.functions.text import python_float_text, six_decimals
+
+__all__ = [
+    "NULL_TOKEN",
+    "ONLINE_HEADER",
+    "compact_date",
+    "decimal_number",
+    "discount_terms",
+    "distance_value",
+    "lag_days",
+    "merchant_int",
+    "missing_to_null",
+    "null_token",
+    "python_float_text",
+    "six_decimals",
+    "used_within",
+]

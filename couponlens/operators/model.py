@@ -133,7 +133,7 @@ def validation_run(samples: DataFrame, settings: ModelSettings = ModelSettings()
     }
 
 
-def fit_many(jobs: list, run, parallelism: int = 4) -> list:
+def fit_many(jobs: list, run, parallelism: int = 8) -> list:
     """Run independent fits concurrently; each fit is its own set of Spark jobs."""
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
         return list(pool.map(run, jobs))

@@ -178,28 +178,54 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offline_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed offline table divided by receipt month; rows with a present but unparseable date quarantined."""
+    """Typed offline table divided by receipt month; rows with a present but unparseable date quarantined.
+
+    One pass over the log writes a table divided by ``outcome`` (``typed`` or
+    ``quarantine``) and, within it, by ``recv_month``; quarantined rows name
+    the failing column(s). Typed plus quarantined rows equal the input rows.
+    """
     out = out_dir or new_output_dir(spark, "offline_log_ingest")
     scanned = offline(spark, data_dir)
     recv = compact_date("Date_received")
     use = compact_date("Date")
     bad_recv = F.col("Date_received").isNotNull() & recv.isNull()
     bad_use = F.col("Date").isNotNull() & use.isNull()
-    failing = F.concat_ws(",", F.when(bad_recv, F.lit("Date_received")), F.when(bad_use, F.lit("Date")))
-    tagged = scanned.withColumn("failing_column", F.when(bad_recv | bad_use, failing))
-    typed = tagged.where(F.col("failing_column").isNull()).select(
+    failing = F.when(
+        bad_recv | bad_use,
+        F.concat_ws(",", F.when(bad_recv, F.lit("Date_received")), F.when(bad_use, F.lit("Date"))),
+    )
+    rows = scanned.select(
         *scanned.columns,
         recv.alias("recv_date"),
         use.alias("use_date"),
         distance_value("Distance").alias("distance_f"),
         discount_terms("Discount_rate")["discount_rate_f"].alias("discount_rate_f"),
+        failing.alias("failing_column"),
+        F.when(failing.isNull(), F.lit("typed")).otherwise(F.lit("quarantine")).alias("outcome"),
         F.date_format(recv, "yyyy-MM").alias("recv_month"),
     )
-    quarantine = tagged.where(F.col("failing_column").isNotNull())
-    sinks.write_parquet(typed, f"{out}/offline_typed", partition_by=["recv_month"])
-    sinks.write_parquet(quarantine, f"{out}/offline_quarantine")
-    # Read with the written schema, so recv_month stays text rather than an inferred date.
-    return spark.read.schema(typed.schema).parquet(f"{out}/offline_typed").select(*typed.columns)
+    sinks.write_parquet(rows, f"{out}/offline_ingest", partition_by=["outcome", "recv_month"])
+    typed_schema = rows.schema
+    return read_offline_typed(spark, out, typed_schema)
+
+
+TYPED_OFFLINE_EXTRA = ["recv_date", "use_date", "distance_f", "discount_rate_f", "recv_month"]
+
+
+def read_offline_typed(spark: SparkSession, out_dir: str, schema=None) -> DataFrame:
+    """The typed rows; with the written schema given, ``recv_month`` stays text rather than an inferred date."""
+    reader = spark.read.schema(schema) if schema is not None else spark.read.option("basePath", f"{out_dir}/offline_ingest")
+    rows = reader.parquet(f"{out_dir}/offline_ingest")
+    from couponlens.sources.tables import OFFLINE_COLUMNS
+
+    return rows.where(F.col("outcome") == "typed").select(*OFFLINE_COLUMNS, *TYPED_OFFLINE_EXTRA)
+
+
+def read_offline_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    from couponlens.sources.tables import OFFLINE_COLUMNS
+
+    rows = spark.read.parquet(f"{out_dir}/offline_ingest")
+    return rows.where(F.col("outcome") == "quarantine").select(*OFFLINE_COLUMNS, "failing_column")
 
 
 def _ingest_sql() -> str:

@@ -159,13 +159,30 @@ def approx_daily_online_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.daily_distinct_users(online_scan(spark, data_dir, extra=True))
 
 
+TYPED_ONLINE_COLUMNS = [
+    "file_name", "line_no", "User_id", "Merchant_id", "Action", "coupon",
+    "Discount_rate", "Date_received", "use_date", "recv_day", "use_day",
+]
+QUARANTINE_ONLINE_COLUMNS = ["file_name", "line_no", "line", "file_time", "reason"]
+
+
 def online_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Typed table of valid online lines; short and bad-merchant lines go to a quarantine table."""
+    """Typed table of valid online lines; short and bad-merchant lines go to a quarantine table.
+
+    The log is read once: every line is classified and written in one pass to
+    a table divided by ``outcome`` (``typed`` or ``quarantine``; header lines
+    are dropped). The typed table and the quarantine table are its two
+    partitions.
+    """
     from couponlens.functions.rules import compact_date
 
     out = out_dir or new_output_dir(spark, "online_log_ingest")
     classified = oq.classify_lines(online_lines(spark, data_dir))
-    typed = classified.where(F.col("kept") & F.col("Merchant_id").isNotNull()).select(
+    outcome = (
+        F.when(F.col("kept") & F.col("Merchant_id").isNotNull(), F.lit("typed"))
+        .when(F.col("reason").isin(oq.REASON_SHORT, oq.REASON_BAD_MERCHANT), F.lit("quarantine"))
+    )
+    rows = classified.select(
         "file_name",
         "line_no",
         F.col("user").alias("User_id"),
@@ -177,13 +194,25 @@ def online_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         "use_date",
         compact_date("received").alias("recv_day"),
         compact_date("use_date").alias("use_day"),
+        "line",
+        "file_time",
+        "reason",
+        outcome.alias("outcome"),
+    ).where(F.col("outcome").isNotNull())
+    sinks.write_parquet(rows, f"{out}/online_ingest", partition_by=["outcome"])
+    return read_online_typed(spark, out)
+
+
+def read_online_typed(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/online_ingest").where(F.col("outcome") == "typed").select(*TYPED_ONLINE_COLUMNS)
+
+
+def read_online_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    return (
+        spark.read.parquet(f"{out_dir}/online_ingest")
+        .where(F.col("outcome") == "quarantine")
+        .select(*QUARANTINE_ONLINE_COLUMNS)
     )
-    quarantine = classified.where(F.col("reason").isin(oq.REASON_SHORT, oq.REASON_BAD_MERCHANT)).select(
-        "file_name", "line_no", "line", "file_time", "reason"
-    )
-    sinks.write_parquet(typed, f"{out}/online_typed")
-    sinks.write_parquet(quarantine, f"{out}/online_quarantine")
-    return spark.read.parquet(f"{out}/online_typed")
 
 
 def _ingest_sql() -> tuple[str, str]:

@@ -149,6 +149,7 @@ def upsert_merchants(
     first, so the write does not read the files it replaces.
     """
     ensure_checkpoint_dir(spark)
+    changed = changed.persist()
     new_rows = _bucketed(changed, buckets)
     touched = new_rows.select("bucket").distinct()
     kept = (
@@ -158,6 +159,7 @@ def upsert_merchants(
     )
     merged = kept.select(*new_rows.columns).unionByName(new_rows).checkpoint(eager=True)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    changed.unpersist()
 
 
 def start_merchant_consumption_upsert(
