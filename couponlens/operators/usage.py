@@ -129,3 +129,40 @@ p AS (SELECT {q.merchant_int('merchant')} AS Merchant_id, coupon, count(*) AS us
       GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY Merchant_id ORDER BY uses DESC, coupon) AS rank FROM p)
 SELECT Merchant_id, rank::INTEGER AS rank, coupon, uses FROM r WHERE rank <= 3"""
+
+
+def online_action_funnel(scanned_extra: DataFrame) -> DataFrame:
+    """Per valid merchant: lines by action (click 0, purchase 1, coupon received 2, other) and redemptions.
+
+    Shows how far online customers go at each store, from browsing to
+    buying to redeeming; ``redemption_rate`` is redemptions over coupon
+    receipts (NULL without receipts).
+    """
+    from couponlens.functions.rules import merchant_int
+
+    a = F.col("action")
+    rows = scanned_extra.withColumn("Merchant_id", merchant_int("merchant")).where(F.col("Merchant_id").isNotNull())
+    counts = rows.groupBy("Merchant_id").agg(
+        F.count_if(a == F.lit("0")).alias("clicks"),
+        F.count_if(a == F.lit("1")).alias("purchases"),
+        F.count_if(a == F.lit("2")).alias("coupon_receipts"),
+        F.count_if(a.isNull() | ~a.isin("0", "1", "2")).alias("other_actions"),
+        F.count_if(is_redemption()).alias("redemptions"),
+    )
+    return counts.withColumn(
+        "redemption_rate",
+        F.when(F.col("coupon_receipts") > 0, F.col("redemptions") / F.col("coupon_receipts")),
+    )
+
+
+ONLINE_ACTION_FUNNEL_SQL = f"""WITH {q.ONLINE_SCAN_CTE}
+SELECT {q.merchant_int('merchant')} AS Merchant_id,
+       count(*) FILTER (WHERE action = '0') AS clicks,
+       count(*) FILTER (WHERE action = '1') AS purchases,
+       count(*) FILTER (WHERE action = '2') AS coupon_receipts,
+       count(*) FILTER (WHERE action IS NULL OR action NOT IN ('0', '1', '2')) AS other_actions,
+       count(*) FILTER (WHERE coupon IS NOT NULL AND use_date IS NOT NULL) AS redemptions,
+       CASE WHEN count(*) FILTER (WHERE action = '2') > 0
+            THEN (count(*) FILTER (WHERE coupon IS NOT NULL AND use_date IS NOT NULL))
+                 / count(*) FILTER (WHERE action = '2') END AS redemption_rate
+FROM online_scan WHERE {q.merchant_int('merchant')} IS NOT NULL GROUP BY 1"""

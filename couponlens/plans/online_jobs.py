@@ -133,6 +133,11 @@ def ratio_report_line() -> F.Column:
     )
 
 
+def online_action_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant: online clicks, purchases, coupon receipts and redemptions."""
+    return usage.online_action_funnel(online_scan(spark, data_dir, extra=True))
+
+
 def online_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data lines occurring more than once, with copies and distinct files."""
     return oq.duplicate_lines(online_scan(spark, data_dir, extra=True))

@@ -158,7 +158,14 @@ def upsert_merchants(
         .join(new_rows.select("Merchant_id"), "Merchant_id", "left_anti")
     )
     merged = kept.select(*new_rows.columns).unionByName(new_rows).checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    # insertInto takes the overwrite mode from the session, not from writer options.
+    conf = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(conf)
+    spark.conf.set(conf, "dynamic")
+    try:
+        merged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(conf, previous)
     changed.unpersist()
 
 

@@ -72,12 +72,23 @@ def tmp_dir():
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+def _plain(x):
+    """Round doubles and express aware timestamps as naive UTC, so both engines' rows compare."""
+    import datetime as dt
+
+    if isinstance(x, float):
+        return round(x, 9)
+    if isinstance(x, dt.datetime) and x.tzinfo is not None:
+        return x.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return x
+
+
 def rows_match(got: list[tuple], want: list[tuple], rel: float = 1e-9) -> None:
     """Assert two row lists are equal as multisets, doubles within a relative tolerance."""
     assert len(got) == len(want), f"{len(got)} rows vs {len(want)}"
 
     def norm(r):
-        return tuple(round(x, 9) if isinstance(x, float) else x for x in r)
+        return tuple(_plain(x) for x in r)
 
     def key(r):
         return tuple((x is None, str(x)) for x in r)

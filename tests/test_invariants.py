@@ -52,7 +52,7 @@ def test_split_is_complete_and_partition_free(spark, sf001):
     key = ["User_id", "Merchant_id", "Coupon_id", "Date_received", "label", "side"]
     a = one.groupBy(*key).count().collect()
     b = many.groupBy(*key).count().collect()
-    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    assert sorted(map(tuple, a), key=str) == sorted(map(tuple, b), key=str)
     valid = one.where(F.col("side") == "valid").count()
     assert one.count() == n
     assert abs(valid / n - 0.2) <= (0.01 if n >= 10_000 else 0.05)
@@ -86,12 +86,15 @@ def test_concentration_consistent_with_counts(spark, sf001):
 def test_feature_vectors_layout(spark, sf0001):
     vecs = model_jobs.feature_vectors(spark, sf0001).collect()
     samples = offline_jobs.redemption_training_samples(spark, sf0001).collect()
+    numeric = ["discount_rate_f", "is_manjian", "manjian_threshold", "manjian_reduction", "distance_f", "recv_day", "recv_dow"]
     assert len(vecs) == len(samples)
-    by_key = {(s["User_id"], s["Coupon_id"], s["Date_received"]): s for s in samples}
     for v in vecs:
-        s = by_key[(v["User_id"], v["Coupon_id"], v["Date_received"])]
-        present_ids = sum(s[c] is not None for c in ["User_id", "Merchant_id", "Coupon_id"])
         assert v["n_slots"] == 262151
-        assert v["hashed_total"] == float(present_ids) and 1 <= v["hashed_nonzero"] <= present_ids
-        for c in ["discount_rate_f", "is_manjian", "manjian_threshold", "manjian_reduction", "distance_f", "recv_day", "recv_dow"]:
-            assert v[c] == s[c]
+        assert 1 <= v["hashed_nonzero"] <= v["hashed_total"] <= 3.0
+    # The numeric slots carry the samples' own values, row for row as a multiset.
+    key = ["User_id", "Coupon_id", "Date_received", *numeric]
+    assert sorted((tuple(v[c] for c in key) for v in vecs), key=str) == sorted((tuple(s[c] for c in key) for s in samples), key=str)
+    # Each present id adds exactly 1.0 to the hashed slots.
+    totals = sorted(v["hashed_total"] for v in vecs)
+    wanted = sorted(float(sum(s[c] is not None for c in ["User_id", "Merchant_id", "Coupon_id"])) for s in samples)
+    assert totals == wanted
