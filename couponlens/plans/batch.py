@@ -53,9 +53,8 @@ def lab_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
     rows.append(("merchant_positive_ratio_top10", "merchant_ratio_report",
                  _count_report(spark, f"{ratio_dir}/merchant_ratio_report")))
 
-    model_jobs.redemption_validation_auc(spark, data_dir)
     pred_dir = f"{out}/redemption_predictions"
-    model_jobs.redemption_predictions(spark, data_dir, out_dir=pred_dir)
+    model_jobs.validate_and_predict(spark, data_dir, pred_dir)
     rows.append(("redemption_predictions", "predictions_csv",
                  spark.read.option("header", True).csv(f"{pred_dir}/predictions_csv").count()))
     return spark.createDataFrame(rows, BATCH_SCHEMA)
