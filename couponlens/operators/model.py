@@ -78,6 +78,12 @@ def assign_side(samples: DataFrame, seed: int = SEED, train_share: float = TRAIN
     )
 
 
+def random_side(samples: DataFrame, seed: int = SEED, train_share: float = TRAIN_SHARE) -> DataFrame:
+    """Add ``side`` with ``randomSplit``: the sampling of the original job, which depends on partitioning."""
+    train, valid = samples.randomSplit([train_share, 1.0 - train_share], seed)
+    return train.withColumn("side", F.lit("train")).unionByName(valid.withColumn("side", F.lit("valid")))
+
+
 def assign_fold(samples: DataFrame, folds: int = 5, seed: int = SEED) -> DataFrame:
     """Add ``fold`` in 1..``folds``, each sample at random and repeatably."""
     return samples.withColumn("fold", (F.pmod(_sample_hash(seed, "fold"), F.lit(folds)) + 1).cast("int"))
@@ -88,13 +94,16 @@ def probability_of_use(scored: DataFrame) -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def roc_auc(scored: DataFrame, score_col: str = "rawPrediction", label_col: str = "label") -> float | None:
+def roc_auc(
+    scored: DataFrame, score_col: str = "rawPrediction", label_col: str = "label", num_bins: int = 0
+) -> float | None:
     """Exact area under the ROC curve, tied scores counted one half.
 
-    ``numBins=0`` keeps every distinct score: Spark sorts the (score, counts)
+    ``num_bins=0`` keeps every distinct score: Spark sorts the (score, counts)
     pairs with a range shuffle and sums per partition, so no bins are merged
-    and no rows meet in one task. ``score_col`` may be a vector
-    (rawPrediction) or a plain double.
+    and no rows meet in one task. A positive ``num_bins`` down-samples the
+    curve to about that many points (faster, approximate). ``score_col`` may
+    be a vector (rawPrediction) or a plain double.
     """
     counts = scored.agg(
         F.count_if(F.col(label_col) == 1.0).alias("pos"), F.count_if(F.col(label_col) != 1.0).alias("neg")
@@ -102,7 +111,7 @@ def roc_auc(scored: DataFrame, score_col: str = "rawPrediction", label_col: str
     if not counts or counts["pos"] == 0 or counts["neg"] == 0:
         return None
     evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol=score_col, labelCol=label_col, metricName="areaUnderROC", numBins=0
+        rawPredictionCol=score_col, labelCol=label_col, metricName="areaUnderROC", numBins=num_bins
     )
     return float(evaluator.evaluate(scored))
 
@@ -114,9 +123,15 @@ def persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def validation_run(samples: DataFrame, settings: ModelSettings = ModelSettings(), seed: int = SEED) -> dict:
-    """Fit on the train side, score the valid side: counts, AUC, model and scored rows."""
-    sided = persisted(assign_side(samples, seed))
+def validation_run(
+    samples: DataFrame, settings: ModelSettings = ModelSettings(), seed: int = SEED, split: str = "hash"
+) -> dict:
+    """Fit on the train side, score the valid side: counts, AUC, model and scored rows.
+
+    ``split="hash"`` (the default) assigns sides from a seeded hash of each
+    sample; ``split="random"`` uses ``randomSplit``.
+    """
+    sided = persisted(assign_side(samples, seed) if split == "hash" else random_side(samples, seed))
     train = sided.where(F.col("side") == "train")
     valid = sided.where(F.col("side") == "valid")
     model = fit(train, settings)
