@@ -22,7 +22,7 @@ import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -48,21 +48,68 @@ class ModelSettings:
     tol: float = 1e-6
 
 
-def redemption_pipeline(settings: ModelSettings = ModelSettings()) -> Pipeline:
-    hasher = FeatureHasher(inputCols=ID_COLUMNS, outputCol="hashed", numFeatures=settings.hash_slots)
-    assembler = VectorAssembler(inputCols=["hashed", *NUMERIC_FEATURES], outputCol="features")
-    lr = LogisticRegression(
+def _hasher(settings: ModelSettings) -> FeatureHasher:
+    return FeatureHasher(inputCols=ID_COLUMNS, outputCol="hashed", numFeatures=settings.hash_slots)
+
+
+def _regression(settings: ModelSettings) -> LogisticRegression:
+    return LogisticRegression(
         featuresCol="features",
         labelCol="label",
         maxIter=settings.max_iter,
         regParam=settings.reg_param,
         tol=settings.tol,
     )
-    return Pipeline(stages=[hasher, assembler, lr])
+
+
+def redemption_pipeline(settings: ModelSettings = ModelSettings()) -> Pipeline:
+    """The model over all ``hash_slots`` hashed slots plus the numeric features, as specified."""
+    assembler = VectorAssembler(inputCols=["hashed", *NUMERIC_FEATURES], outputCol="features")
+    return Pipeline(stages=[_hasher(settings), assembler, _regression(settings)])
+
+
+def used_slots(hashed: DataFrame, col: str = "hashed") -> list[int]:
+    """Sorted slot indices that at least one row's hashed vector hits.
+
+    Read from the sparse layout of the vectors (never expanded); the list has
+    at most ``hash_slots`` entries, whatever the number of rows.
+    """
+    vec_schema = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
+    v = F.from_json(F.to_json(F.struct(F.col(col).alias("v"))), vec_schema)["v"]
+    slots = hashed.select(F.explode(v["indices"]).alias("slot")).distinct()
+    return sorted(r["slot"] for r in slots.collect())
 
 
 def fit(samples: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
-    return redemption_pipeline(settings).fit(samples)
+    """Fit the redemption model; the same model as ``redemption_pipeline``, solved on the slots in use.
+
+    A hashed slot that no training sample hits is zero in every row, so its
+    standard deviation is 0: the regression fixes its weight at 0 and leaves
+    it out of the penalty. Dropping such slots (``VectorSlicer`` over the used
+    ones) therefore leaves the objective, its optimum and every prediction
+    unchanged; at scoring time an id landing on an unused slot contributes 0,
+    as its zero weight would. The solver then works on as many dimensions as
+    there are distinct hashed ids, not ``hash_slots``.
+    """
+    hasher = _hasher(settings)
+    slots = used_slots(hasher.transform(samples))
+    stages = [hasher]
+    if slots:
+        stages.append(VectorSlicer(inputCol="hashed", outputCol="hashed_used", indices=slots))
+        stages.append(VectorAssembler(inputCols=["hashed_used", *NUMERIC_FEATURES], outputCol="features"))
+    else:
+        stages.append(VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="features"))
+    stages.append(_regression(settings))
+    return Pipeline(stages=stages).fit(samples)
+
+
+def hashed_width(model: PipelineModel) -> int:
+    """Number of hashed slots in front of the numeric features in the model's vectors."""
+    for stage in model.stages:
+        if isinstance(stage, VectorSlicer):
+            return len(stage.getIndices())
+    assembler = [s for s in model.stages if isinstance(s, VectorAssembler)][0]
+    return model.stages[0].getNumFeatures() if "hashed" in assembler.getInputCols() else 0
 
 
 def _sample_hash(seed: int, salt: str) -> Column:
@@ -200,7 +247,7 @@ def objective_report(model: PipelineModel, samples: DataFrame, reg_param: float)
 def numeric_weights(model: PipelineModel, samples: DataFrame) -> list[tuple]:
     """Weights of the seven numeric features: raw, slot deviation and standardized."""
     lr = model.stages[-1]
-    hashed_slots = model.stages[0].getNumFeatures()
+    hashed_slots = hashed_width(model)
     numeric = samples.select(F.array(*[F.col(c) for c in NUMERIC_FEATURES]).alias("x"))
     stds = numeric.select(
         *[F.stddev_samp(F.col("x")[i]).alias(c) for i, c in enumerate(NUMERIC_FEATURES)]

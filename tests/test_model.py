@@ -86,5 +86,22 @@ def test_numeric_weights_cover_seven_features(spark, samples):
     fitted = model.fit(samples, SMALL)
     rows = model.numeric_weights(fitted, samples)
     assert [r[0] for r in rows] == features.NUMERIC_FEATURES
-    coef = fitted.stages[-1].coefficients.toArray()[SMALL.hash_slots:]
+    coef = fitted.stages[-1].coefficients.toArray()[model.hashed_width(fitted):]
     assert [r[1] for r in rows] == pytest.approx(list(coef))
+
+
+def test_fit_on_used_slots_equals_full_width_model(spark, sf001):
+    """Solving on the hashed slots in use gives the full 2^18-slot model: same objective and predictions."""
+    samples = features.training_samples(inputs.offline(spark, sf001)).cache()
+    scored = features.scoring_features(inputs.scoring(spark, sf001))
+    sliced = model.fit(samples)
+    full = model.redemption_pipeline().fit(samples)
+    assert model.hashed_width(sliced) < model.HASH_SLOTS
+    a, b = sliced.stages[-1], full.stages[-1]
+    assert a.summary.totalIterations == b.summary.totalIterations
+    assert a.summary.objectiveHistory[-1] == pytest.approx(b.summary.objectiveHistory[-1], rel=1e-9)
+    assert a.intercept == pytest.approx(b.intercept, rel=1e-9)
+    pa = sorted(map(tuple, model.predictions(sliced, scored).collect()), key=str)
+    pb = sorted(map(tuple, model.predictions(full, scored).collect()), key=str)
+    assert pa == pb
+    samples.unpersist()
