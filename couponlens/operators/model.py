@@ -4,7 +4,9 @@ User, merchant and coupon ids are categorical strings hashed together into a
 fixed number of slots (``FeatureHasher``), followed by the numeric features
 (``VectorAssembler``) and an L2-regularized ``LogisticRegression``. All of it
 is Spark ML, so fitting is a sequence of distributed gradient aggregations
-and scoring is a per-row projection that also runs on a stream.
+and scoring is a per-row projection that also runs on a stream. The fit is
+solved on the hashed slots that training rows actually hit (see ``fit``),
+which gives the same model as the full width at a fraction of the cost.
 
 Splits and folds come from a seeded 64-bit hash of each sample's fields, not
 from ``randomSplit``: the side of a sample then depends only on its values
@@ -19,6 +21,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -165,8 +168,6 @@ def roc_auc(
 
 def persisted(df: DataFrame) -> DataFrame:
     """Keep rows that several fits read; recomputed from lineage if an executor is lost."""
-    from pyspark import StorageLevel
-
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 

@@ -30,7 +30,7 @@ COUPON_TIME_DISTRIBUTION_SQL = timing.COUPON_TIME_DISTRIBUTION_SQL
 def merchant_table_roundtrip(spark: SparkSession, data_dir: str, table: str = CONSUMPTION_TABLE) -> DataFrame:
     """Save the merchant counts as a managed table, replacing any earlier one, and read it by name."""
     save_consumption_table(spark, data_dir, table)
-    return spark.table(table)
+    return spark.table(table).select(*cons.CONSUMPTION_SCHEMA.fieldNames())
 
 
 def merchant_table_parquet_fallback(
@@ -39,7 +39,7 @@ def merchant_table_parquet_fallback(
     """Write a Parquet copy of the merchant counts; load by table name, else from the copy."""
     path = parquet_dir or new_output_dir(spark, "merchant_table_parquet_fallback") + f"/{table}.parquet"
     sinks.write_parquet(merchant_consumption_counts(spark, data_dir), path)
-    return sinks.table_or_parquet(spark, table, path)
+    return cons.conform_consumption(sinks.table_or_parquet(spark, table, path))
 
 
 def merchant_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None, single_file: bool = False) -> DataFrame:

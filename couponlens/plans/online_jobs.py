@@ -119,7 +119,7 @@ def merchant_positive_ratio_top10(
     out = out_dir or new_output_dir(spark, "merchant_positive_ratio_top10")
     copy = f"{out}/{table}.parquet"
     save_consumption_table(spark, data_dir, table, parquet_copy=copy)
-    top = cons.positive_ratio_top(sinks.table_or_parquet(spark, table, copy), 10)
+    top = cons.positive_ratio_top(cons.conform_consumption(sinks.table_or_parquet(spark, table, copy)), 10)
     top = _materialize(top, f"{out}/top10")
     ordered = top.orderBy(*cons.ratio_order())
     sinks.write_text_report(ordered.select(ratio_report_line().alias("value")), f"{out}/merchant_ratio_report")
