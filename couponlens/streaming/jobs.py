@@ -42,13 +42,16 @@ def coupon_counts(lines: DataFrame) -> DataFrame:
     return positional_scan(lines).where(is_redemption()).groupBy("coupon").agg(F.count(F.lit(1)).alias("uses"))
 
 
+SNAPSHOT_EVERY = 50
+
+
 def start_coupon_usage_counts(
-    lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None
+    lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY
 ) -> StreamingQuery:
     """Keep per-coupon redemption counts current; each batch writes the coupons it changed."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, out_dir, batch_id)
+        sinks.write_upsert_batch(batch, out_dir, batch_id, ["coupon"], snapshot_every)
 
     return _start(coupon_counts(lines), "coupon_usage_counts", checkpoint_dir, trigger, batch_fn=upsert)
 
@@ -67,11 +70,13 @@ def daily_redemption_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def start_daily_redemptions(lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+def start_daily_redemptions(
+    lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
     """Redemptions per use day; a late line updates its own day however late it comes."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, out_dir, batch_id)
+        sinks.write_upsert_batch(batch, out_dir, batch_id, ["day"], snapshot_every)
 
     return _start(daily_redemption_counts(lines), "daily_redemptions", checkpoint_dir, trigger, batch_fn=upsert)
 

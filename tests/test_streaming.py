@@ -85,3 +85,14 @@ def test_daily_redemptions_count_late_lines(spark, tmp_dir):
     got = {r["day"]: (r["redemptions"], r["fixed_redemptions"]) for r in jobs.read_daily_redemptions(spark, f"{tmp_dir}/out").collect()}
     assert got[dt.date(2016, 1, 4)] == (2, 2)
     assert got[dt.date(2016, 1, 13)] == (1, 0)
+
+
+def test_snapshots_give_the_same_counts(spark, tmp_dir):
+    _land(spark, tmp_dir, FILES)
+    jobs.start_coupon_usage_counts(
+        online_line_stream(spark, f"{tmp_dir}/landing"), f"{tmp_dir}/out", f"{tmp_dir}/ckpt", snapshot_every=2
+    ).awaitTermination()
+    assert os.path.isdir(f"{tmp_dir}/out/_snapshots/upto=1")
+    got = sorted(map(tuple, jobs.read_coupon_usage_counts(spark, f"{tmp_dir}/out").collect()))
+    want = sorted(map(tuple, usage.coupon_usage_counts(positional_scan(_batch_lines(spark, FILES))).collect()))
+    assert got == want
