@@ -220,16 +220,15 @@ def read_online_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
     )
 
 
-def _ingest_sql() -> tuple[str, str]:
+def _ingest_sql() -> str:
     from couponlens.functions import duck_sql as q
 
-    typed = f"""WITH {q.ONLINE_SCAN_CTE}
+    return f"""WITH {q.ONLINE_SCAN_CTE}
 SELECT file_name, line_no, user_text AS User_id, {q.merchant_int('merchant')} AS Merchant_id, action AS Action,
        coupon, discount AS Discount_rate, received AS Date_received, use_date,
        {q.compact_date('received')} AS recv_day, {q.compact_date('use_date')} AS use_day
 FROM online_scan WHERE {q.merchant_int('merchant')} IS NOT NULL"""
-    return typed, ""
 
 
 # Typed online lines as DuckDB SQL: the valid data lines the ingest job keeps.
-ONLINE_LOG_INGEST_SQL = _ingest_sql()[0]
+ONLINE_LOG_INGEST_SQL = _ingest_sql()
