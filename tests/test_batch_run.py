@@ -16,3 +16,9 @@ def test_batch_run_outputs(spark, sf0001, tmp_dir):
     assert rows["coupon_time_report"] == offline_jobs.coupon_time_distribution_counts(spark, sf0001).count()
     assert rows["merchant_ratio_report"] == online_jobs.merchant_positive_ratio_top10(spark, sf0001).count()
     assert rows["predictions_csv"] == offline_jobs.scoring_features(spark, sf0001).count()
+
+
+def test_batch_rerun_replaces_outputs(spark, sf0001, tmp_dir):
+    first = {r["output"]: r["rows"] for r in batch.lab_batch_run(spark, sf0001, out_dir=tmp_dir).collect()}
+    second = {r["output"]: r["rows"] for r in batch.lab_batch_run(spark, sf0001, out_dir=tmp_dir).collect()}
+    assert first == second
