@@ -18,7 +18,10 @@ def missing(x: str) -> str:
 
 
 def compact_date(x: str) -> str:
-    return f"CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END"
+    return (
+        f"CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') AND NOT starts_with({x}, '0000') "
+        f"THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END"
+    )
 
 
 def merchant_int(x: str) -> str:

@@ -60,7 +60,9 @@ def compact_date(c: Column | str) -> Column:
     ``2016011``, ``2016-03-01`` or ``20160230``.
     """
     c = _col(c)
-    return F.when(c.rlike(_COMPACT_DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
+    # Year 0000 parses in Spark as 1 BC; it names no day of the calendar the logs use.
+    shaped = c.rlike(_COMPACT_DATE_PATTERN) & ~c.startswith("0000")
+    return F.when(shaped, F.try_to_date(c, "yyyyMMdd"))
 
 
 def merchant_int(c: Column | str) -> Column:

@@ -21,11 +21,11 @@ def _one_column(spark, values, name="v"):
 
 
 def test_compact_date_rule(spark):
-    texts = ["20160101", "20160229", "20160230", "2016011", "2016-03-01", "20161301", "0", " 20160302", "junk", None, "201601011"]
+    texts = ["20160101", "20160229", "20160230", "2016011", "2016-03-01", "20161301", "0", " 20160302", "junk", None, "201601011", "00000101"]
     got = dict(_one_column(spark, texts).select("v", compact_date("v").alias("d")).collect())
     assert str(got["20160101"]) == "2016-01-01"
     assert str(got["20160229"]) == "2016-02-29"
-    for bad in ["20160230", "2016011", "2016-03-01", "20161301", "0", " 20160302", "junk", "201601011"]:
+    for bad in ["20160230", "2016011", "2016-03-01", "20161301", "0", " 20160302", "junk", "201601011", "00000101"]:
         assert got[bad] is None, bad
     assert got[None] is None
 

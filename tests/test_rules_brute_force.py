@@ -62,6 +62,7 @@ def _py_paid(t: str) -> float:
 def test_date_rule_brute_force(spark):
     rng = random.Random(3)
     texts = [f"{rng.randint(1900, 2100):04d}{rng.randint(0, 13):02d}{rng.randint(0, 32):02d}" for _ in range(3000)]
+    texts += [f"{rng.randint(0, 9999):04d}{rng.randint(0, 13):02d}{rng.randint(0, 32):02d}" for _ in range(1000)]
     texts += _texts(1000, 4, 10)
     got = dict(spark.createDataFrame([(t,) for t in texts], "t string").select("t", compact_date("t")).collect())
     for t in texts:
