@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from couponlens.plans import model_jobs, offline_jobs, online_jobs
-from couponlens.sources.workspace import output_root
+from couponlens.sources.workspace import new_output_dir
 
 BATCH_SCHEMA = StructType(
     [StructField("job", StringType(), False), StructField("output", StringType(), False), StructField("rows", LongType(), False)]
@@ -25,8 +25,13 @@ def _count_report(spark: SparkSession, path: str) -> int:
 
 
 def lab_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the five jobs in order into ``out_dir`` (overwriting) and list each output with its rows."""
-    out = out_dir or f"{output_root(spark)}/lab_batch_run"
+    """Run the five jobs in order and list each output with its rows.
+
+    Outputs go to ``out_dir``, replacing what an earlier run wrote there, so
+    rerunning with the same ``out_dir`` after a stop leaves the outputs of one
+    clean run; without ``out_dir`` a new folder is used.
+    """
+    out = out_dir or new_output_dir(spark, "lab_batch_run")
     rows: list[tuple[str, str, int]] = []
 
     usage_dir = f"{out}/coupon_usage_counts"
