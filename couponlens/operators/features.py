@@ -154,3 +154,43 @@ DISTANCE_FEATURE_SQL = f"""WITH t AS (
   SELECT DISTINCT Distance FROM (
     SELECT Distance FROM offline_records UNION ALL SELECT Distance FROM scoring_records))
 SELECT Distance, {q.distance_value('Distance')} AS distance_f FROM t"""
+
+
+def _ids_long(df: DataFrame) -> DataFrame:
+    """One row per (id column, id value) of each input row, NULL ids kept."""
+    return df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("id_column"), F.col(c).alias("id")) for c in ID_COLUMNS]))
+    )
+
+
+def cold_start(training: DataFrame, scoring: DataFrame) -> DataFrame:
+    """Per id column: receipts to score, those whose id occurs in training, and the share that is new.
+
+    Ids never seen in training hash to slots the model gave no weight, so a
+    high share of new coupons means predictions rest on the numeric features
+    alone. Both sides are unpivoted to (id column, id) and reduced to one row
+    per id before a single join, so a hot id costs one row in the shuffle.
+    """
+    known = _ids_long(training).where(F.col("id").isNotNull()).distinct().withColumn("_seen", F.lit(True))
+    wanted = _ids_long(scoring).groupBy("id_column", "id").agg(F.count(F.lit(1)).alias("_n"))
+    joined = wanted.join(known, ["id_column", "id"], "left")
+    counts = joined.groupBy("id_column").agg(
+        F.sum("_n").alias("receipts"),
+        F.coalesce(F.sum(F.when(F.col("_seen"), F.col("_n"))), F.lit(0)).alias("seen_in_training"),
+    )
+    return counts.select(
+        "id_column",
+        F.col("receipts").cast("bigint").alias("receipts"),
+        F.col("seen_in_training").cast("bigint").alias("seen_in_training"),
+        (F.col("receipts") - F.col("seen_in_training")).cast("bigint").alias("new"),
+        F.when(F.col("receipts") > 0, (F.col("receipts") - F.col("seen_in_training")) / F.col("receipts")).alias("share_new"),
+    )
+
+
+SCORING_COLD_START_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS id_column, count(*) AS receipts, count(t.{c}) AS seen_in_training,
+       count(*) - count(t.{c}) AS new, (count(*) - count(t.{c})) / count(*) AS share_new
+FROM ({SCORING_FEATURES_SQL}) s
+LEFT JOIN (SELECT DISTINCT {c} FROM ({REDEMPTION_TRAINING_SAMPLES_SQL}) x WHERE {c} IS NOT NULL) t ON s.{c} = t.{c}"""
+    for c in ID_COLUMNS
+)

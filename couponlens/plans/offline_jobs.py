@@ -177,6 +177,13 @@ def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.scoring_features(scoring(spark, data_dir))
 
 
+def scoring_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many July receipts carry a user, merchant or coupon never seen among the training samples."""
+    return features.cold_start(
+        features.training_samples(offline(spark, data_dir)), features.scoring_features(scoring(spark, data_dir))
+    )
+
+
 def offline_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed offline table divided by receipt month; rows with a present but unparseable date quarantined.
 
