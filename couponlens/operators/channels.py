@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from couponlens.functions import duck_sql as q
-from couponlens.functions.rules import merchant_int
+from couponlens.functions.rules import compact_date, lag_days, merchant_int
 from couponlens.sources.online import is_redemption
 
 
@@ -37,32 +37,26 @@ def merchant_channel_summary(consumption: DataFrame, receipt_rows: DataFrame) ->
     return joined.select("Merchant_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
 
 
-def cross_channel_users(scanned_online: DataFrame, offline_scanned: DataFrame, receipt_rows: DataFrame) -> DataFrame:
+def cross_channel_users(scanned_online: DataFrame, offline_scanned: DataFrame, horizon_days: int = 15) -> DataFrame:
     """Users found in both logs with their online lines and redemptions and offline receipts and uses.
 
-    ``offline_scanned`` gives the offline users (any record); ``receipt_rows``
-    their receipts with labels.
+    Each side is one grouped pass: online lines per user, and per offline
+    user (any record) the receipts and uses within the horizon as
+    conditional counts; the two per-user tables are then joined.
     """
-    online = scanned_online.groupBy(F.col("user").alias("User_id")).agg(
+    online = scanned_online.where(F.col("user").isNotNull()).groupBy(F.col("user").alias("User_id")).agg(
         F.count(F.lit(1)).alias("online_lines"),
         F.count_if(is_redemption()).alias("online_redemptions"),
     )
-    offline_users = offline_scanned.where(F.col("User_id").isNotNull()).select("User_id").distinct()
-    offline = offline_users.join(
-        receipt_rows.groupBy("User_id").agg(
-            F.count(F.lit(1)).alias("offline_receipts"),
-            F.count_if(F.col("label") == F.lit(1.0)).alias("offline_used_15d"),
-        ),
-        "User_id",
-        "left",
+    recv = compact_date("Date_received")
+    receipt = F.col("Coupon_id").isNotNull() & recv.isNotNull()
+    used = receipt & lag_days(recv, compact_date("Date")).between(0, horizon_days)
+    offline = offline_scanned.where(F.col("User_id").isNotNull()).groupBy("User_id").agg(
+        F.count_if(receipt).alias("offline_receipts"),
+        F.count_if(used).alias("offline_used_15d"),
     )
-    both = online.where(F.col("User_id").isNotNull()).join(offline, "User_id", "inner")
-    return both.select(
-        "User_id",
-        "online_lines",
-        "online_redemptions",
-        F.coalesce("offline_receipts", F.lit(0)).cast("bigint").alias("offline_receipts"),
-        F.coalesce("offline_used_15d", F.lit(0)).cast("bigint").alias("offline_used_15d"),
+    return online.join(offline, "User_id", "inner").select(
+        "User_id", "online_lines", "online_redemptions", "offline_receipts", "offline_used_15d"
     )
 
 

@@ -163,8 +163,7 @@ def merchant_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_channel_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers active in both channels with their activity in each."""
-    off = offline(spark, data_dir)
-    return channels.cross_channel_users(online_scan(spark, data_dir, extra=True), off, receipts.receipts(off))
+    return channels.cross_channel_users(online_scan(spark, data_dir, extra=True), offline(spark, data_dir))
 
 
 def redemption_training_samples(spark: SparkSession, data_dir: str) -> DataFrame:
