@@ -98,3 +98,13 @@ def test_feature_vectors_layout(spark, sf0001):
     totals = sorted(v["hashed_total"] for v in vecs)
     wanted = sorted(float(sum(s[c] is not None for c in ["User_id", "Merchant_id", "Coupon_id"])) for s in samples)
     assert totals == wanted
+
+
+def test_cold_start_counts(spark, sf001):
+    rows = {r["id_column"]: r for r in offline_jobs.scoring_cold_start(spark, sf001).collect()}
+    n = offline_jobs.scoring_features(spark, sf001).count()
+    assert sorted(rows) == ["Coupon_id", "Merchant_id", "User_id"]
+    for r in rows.values():
+        assert r["receipts"] == n
+        assert r["seen_in_training"] + r["new"] == r["receipts"]
+        assert 0.0 <= r["share_new"] <= 1.0
