@@ -2,7 +2,8 @@
 
 It lets a scan drop most rows whose keys a later exact join would drop anyway.
 False hits cost time, never results, so the size need not grow with the data.
-Keys are hashes: all their bits must be evenly spread.
+Keys are hashes, of which the lowest bits place a key: these must be evenly
+spread, the highest need not be.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def key_filter(table: DataFrame, key: str) -> Broadcast:
         bit = F.shiftrightunsigned(value, shift).bitwiseAND(F.lit(63)).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", one, bit))
     blocks = (
-        table.groupBy(F.shiftrightunsigned(value, 64 - BLOCK_BITS).alias("block")).agg(F.bit_or(bits).alias("bits")).toArrow()
+        table.groupBy(F.shiftrightunsigned(value, 18).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).alias("block")).agg(F.bit_or(bits).alias("bits")).toArrow()
     )
     filled = np.zeros(1 << BLOCK_BITS, np.int64)
     filled[blocks["block"].to_numpy()] = blocks["bits"].to_numpy()
@@ -35,4 +36,4 @@ def maybe_in(filled: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """False where the table surely lacks a key."""
     one, low = np.uint64(1), np.uint64(63)
     wanted = one << (keys & low) | one << (keys >> np.uint64(6) & low) | one << (keys >> np.uint64(12) & low)
-    return filled[keys >> np.uint64(64 - BLOCK_BITS)] & wanted == wanted
+    return filled[keys >> np.uint64(18) & np.uint64((1 << BLOCK_BITS) - 1)] & wanted == wanted

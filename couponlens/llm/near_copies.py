@@ -35,9 +35,11 @@ from couponlens.llm.words import hash_spans, hash_windows, lower_ascii, mix, sli
 #: Sets in a block, and the sets that all blocks of a group have in common.
 BLOCK_SETS = 2000
 BRIDGES = 16
+#: Rows of a few numbers each that a join may send to every executor.
+MOST_BROADCAST = 500_000
 #: Members that similar sets must share among their first, as percent of a set; more costs rows and drops more sets.
 EXTRA_PERCENT = 5
-#: A member that more sets than this share brings sets together only where they share little else.
+#: Members that more sets than this share are the first that a set does without.
 COMMON_MEMBER = 50
 
 
@@ -141,20 +143,20 @@ def _documents(rows: DataFrame, size: int, percent: int, shared: DataFrame, kind
 def _groups(candidates: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """Which sets meet: pivot, name. Sets that share a first member meet at its smallest set.
 
-    A set that shares enough members only few others have meets by these; each
-    of two similar sets then still has one of them in common with the other.
+    Two similar sets share at least ``needed`` first members, so each can do
+    without one fewer than that. In one order for all sets, these are members
+    that very many sets have, and then those whose pivot few other members
+    have, which mostly are chance meetings; the best common member stays in both.
     """
-    met = candidates.select("name", F.col("n_shingles").alias("n"), F.explode("first").alias("member")).join(shared, "member")
-    pivots = met.groupBy("name", "n").agg(
-        F.count(F.lit(1)).alias("hits"),
-        F.count_if(F.col("sets") > COMMON_MEMBER).alias("common"),
-        F.collect_set("pivot").alias("all"),
-        F.collect_set(F.when(F.col("sets") <= COMMON_MEMBER, F.col("pivot"))).alias("rare"),
-    )
-    least = F.floor(F.ceil(F.col("n") * percent / 100) * EXTRA_PERCENT / 100) + 1
-    return pivots.where(F.col("hits") >= least).select(
-        F.explode(F.when(F.col("common") < least, F.col("rare")).otherwise(F.col("all"))).alias("pivot"), "name"
-    )
+    popular = shared.groupBy("pivot").agg(F.count(F.lit(1)).alias("members"))
+    rank = F.struct(F.col("sets") <= COMMON_MEMBER, "members", "pivot", "member")
+    ranked = shared.join(popular, "pivot").select("member", rank.alias("rank"))
+    met = candidates.select("name", F.col("n_shingles").alias("n"), F.explode("first").alias("member")).join(ranked, "member")
+    least = (F.floor(F.ceil(F.col("n") * percent / 100) * EXTRA_PERCENT / 100) + 1).cast("int")
+    hits = met.groupBy("name", "n").agg(F.sort_array(F.collect_list("rank"), asc=False).alias("hits"))
+    kept = F.slice("hits", 1, F.greatest(F.size("hits") - least + 1, F.lit(0)))
+    pivots = F.array_distinct(F.transform(kept, lambda hit: hit["pivot"]))
+    return hits.where(F.size("hits") >= least).select(F.explode(pivots).alias("pivot"), "name")
 
 
 def _join_groups(rows: DataFrame, percent: int) -> DataFrame:
@@ -170,6 +172,11 @@ def _join_groups(rows: DataFrame, percent: int) -> DataFrame:
     return rows.groupBy("pivot", "block").applyInArrow(join, "a long, b long")
 
 
+def _with_members(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Join narrow rows with the members of their sets, which are only moved where the rows are too many to send around."""
+    return sets.join(F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows, "name")
+
+
 def _links(candidates: DataFrame, groups: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """Links that connect all similar sets: a, b."""
     sizes = groups.groupBy("pivot").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -183,7 +190,7 @@ def _links(candidates: DataFrame, groups: DataFrame, percent: int, block_sets: i
     first = dealt.select("pivot", "name", F.explode(own).alias("block")).union(
         bridges.select("pivot", "name", F.explode(F.array_except(everywhere, own)).alias("block"))
     )
-    ready = first.join(sets, "name").withColumns({"label": F.col("name"), "query": F.lit(True)})
+    ready = _with_members(first, sets).withColumns({"label": F.col("name"), "query": F.lit(True)})
     links = stored(_join_groups(ready, percent), "links")
     large = dealt.where("blocks > 1")
     if large.isEmpty():
@@ -200,7 +207,7 @@ def _links(candidates: DataFrame, groups: DataFrame, percent: int, block_sets: i
     query = F.col("label") != F.col("main")
     again = labelled.join(main, "pivot").withColumn("query", query)
     again = again.withColumn("block", F.explode(F.when(F.col("query"), everywhere).otherwise(own)))
-    return links.union(_join_groups(again.join(sets, "name"), percent))
+    return links.union(_join_groups(_with_members(again, sets), percent))
 
 
 def near_copies(
