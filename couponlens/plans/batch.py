@@ -41,20 +41,19 @@ def lab_batch_run(spark: SparkSession, data_dir: str, out_dir: str | None = None
                  _count_report(spark, f"{usage_dir}/coupon_usage_top10_report")))
 
     cons_dir = f"{out}/merchant_consumption"
-    table = online_jobs.merchant_consumption(spark, data_dir, out_dir=cons_dir)
+    online_jobs.merchant_consumption(spark, data_dir, out_dir=cons_dir)
     rows.append(("merchant_consumption", "online_consumption_table", spark.table(online_jobs.CONSUMPTION_TABLE).count()))
     rows.append(("merchant_consumption", "online_consumption_csv",
                  spark.read.option("header", True).csv(f"{cons_dir}/online_consumption_csv").count()))
     rows.append(("merchant_consumption", "online_consumption_head10_report",
                  _count_report(spark, f"{cons_dir}/online_consumption_head10_report")))
-    del table
 
     time_dir = f"{out}/coupon_time_distribution"
     offline_jobs.coupon_time_distribution(spark, data_dir, out_dir=time_dir)
     rows.append(("coupon_time_distribution", "coupon_time_report", _count_report(spark, f"{time_dir}/coupon_time_report")))
 
     ratio_dir = f"{out}/merchant_positive_ratio_top10"
-    online_jobs.merchant_positive_ratio_top10(spark, data_dir, out_dir=ratio_dir)
+    online_jobs.merchant_positive_ratio_top10(spark, data_dir, out_dir=ratio_dir, refresh=False)
     rows.append(("merchant_positive_ratio_top10", "merchant_ratio_report",
                  _count_report(spark, f"{ratio_dir}/merchant_ratio_report")))
 

@@ -82,8 +82,8 @@ def validate_and_predict(spark: SparkSession, data_dir: str, out_dir: str) -> tu
     """The model step of the batch run: validation AUC and predictions, with the two fits run concurrently.
 
     The 80/20 validation fit and the refit on all samples do not depend on
-    each other, so they run as two concurrent sets of Spark jobs. Prints the
-    validation AUC; returns it with the predictions written under ``out_dir``.
+    each other, so they run as two concurrent sets of Spark jobs; predictions are
+    written only when both succeeded. Prints the validation AUC; returns it with the predictions written under ``out_dir``.
     """
     samples = model.persisted(_samples(spark, data_dir))
 
@@ -93,18 +93,16 @@ def validate_and_predict(spark: SparkSession, data_dir: str, out_dir: str) -> tu
         return run["auc"]
 
     def refit(_: int):
-        fitted = model.fit(samples)
-        preds = model.predictions(fitted, features.scoring_features(scoring(spark, data_dir)))
-        sinks.write_parquet(preds, f"{out_dir}/predictions")
-        saved = spark.read.parquet(f"{out_dir}/predictions")
-        sinks.write_csv(saved, f"{out_dir}/predictions_csv")
-        return saved
-
-    results = model.fit_many([0, 1], lambda i: validate(i) if i == 0 else refit(i), parallelism=2)
-    auc, preds = results
+        return model.fit(samples)
+
+    auc, fitted = model.fit_many([0, 1], lambda i: validate(i) if i == 0 else refit(i), parallelism=2)
+    preds = model.predictions(fitted, features.scoring_features(scoring(spark, data_dir)))
+    sinks.write_parquet(preds, f"{out_dir}/predictions")
+    saved = spark.read.parquet(f"{out_dir}/predictions")
+    sinks.write_csv(saved, f"{out_dir}/predictions_csv")
     print(f"Validation AUC: {auc:.6f}" if auc is not None else "Validation AUC: undefined")
     samples.unpersist()
-    return auc, preds
+    return auc, saved
 
 
 def redemption_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:

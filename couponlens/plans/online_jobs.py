@@ -13,7 +13,7 @@ from couponlens.plans.inputs import online_lines, online_scan, online_scan_with_
 from couponlens.sources import sinks
 from couponlens.sources.workspace import new_output_dir
 
-CONSUMPTION_TABLE = "online_consumption_table"
+CONSUMPTION_TABLE = "couponlens.online_consumption_table"
 CONSUMPTION_COLUMNS = ["Merchant_id", "Negative", "Normal", "Positive"]
 
 
@@ -94,7 +94,10 @@ def save_consumption_table(
 def merchant_consumption(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-merchant consumption counts: saved as a table, exported as CSV, head ten as a report."""
     out = out_dir or new_output_dir(spark, "merchant_consumption")
-    saved = save_consumption_table(spark, data_dir, CONSUMPTION_TABLE, parquet_copy=f"{out}/{CONSUMPTION_TABLE}.parquet")
+    copy = f"{out}/merchant_consumption.parquet"
+    save_consumption_table(spark, data_dir, CONSUMPTION_TABLE, parquet_copy=copy)
+    # The result reads the copy of this run: a later run replaces the table.
+    saved = spark.read.parquet(copy)
     ordered = saved.orderBy("Merchant_id")
     sinks.write_csv(ordered, f"{out}/online_consumption_csv")
     head_line = sinks.report_line(*[F.col(c).cast("string") for c in CONSUMPTION_COLUMNS]).alias("value")
@@ -113,12 +116,16 @@ def merchant_positive_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merchant_positive_ratio_top10(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = CONSUMPTION_TABLE
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = CONSUMPTION_TABLE, refresh: bool = True
 ) -> DataFrame:
-    """Top ten merchants by positive share, read from the saved merchant table; writes a text report."""
+    """Top ten merchants by positive share, read from the saved merchant table; writes a text report.
+
+    The table is saved anew first, unless ``refresh`` is false: then it must be there.
+    """
     out = out_dir or new_output_dir(spark, "merchant_positive_ratio_top10")
-    copy = f"{out}/{table}.parquet"
-    save_consumption_table(spark, data_dir, table, parquet_copy=copy)
+    copy = f"{out}/merchant_consumption.parquet" if refresh else None
+    if refresh:
+        save_consumption_table(spark, data_dir, table, parquet_copy=copy)
     top = cons.positive_ratio_top(cons.conform_consumption(sinks.table_or_parquet(spark, table, copy)), 10)
     top = _materialize(top, f"{out}/top10")
     ordered = top.orderBy(*cons.ratio_order())

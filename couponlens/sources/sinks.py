@@ -12,12 +12,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from couponlens.sources.workspace import new_output_dir
+
 # Lines per text part file; bounds the size of every part so it can be read back whole.
 REPORT_LINES_PER_FILE = 1_000_000
 
 
+def ensure_database(spark: SparkSession, table: str) -> None:
+    """Create the database that the table's name has before its dot, if any and if missing.
+
+    It gets a folder of its own. A session whose catalog does not know the
+    tables of earlier sessions then never meets their files.
+    """
+    database = table.rpartition(".")[0]
+    if database and not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{new_output_dir(spark, database)}'")
+
+
 def save_table(df: DataFrame, name: str) -> None:
     """Save ``df`` as the managed table ``name``, replacing any table of that name."""
+    ensure_database(df.sparkSession, name)
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
 
 

@@ -22,10 +22,11 @@ from couponlens.operators.features import scoring_features
 from couponlens.operators.model import predictions
 from couponlens.sources.offline import scoring_scan
 from couponlens.sources.online import is_redemption, positional_scan, with_merchant_id
+from couponlens.sources.sinks import ensure_database
 from couponlens.sources.workspace import ensure_checkpoint_dir
 from couponlens.streaming import sinks
 
-CONSUMPTION_TABLE = "online_consumption_table"
+CONSUMPTION_TABLE = "couponlens.online_consumption_table"
 TABLE_BUCKETS = 16
 
 
@@ -141,7 +142,10 @@ def _bucketed(df: DataFrame, buckets: int) -> DataFrame:
 def create_merchant_table(spark: SparkSession, table: str = CONSUMPTION_TABLE, buckets: int = TABLE_BUCKETS) -> None:
     """(Re)create the merchant table empty, divided into ``buckets`` partitions by merchant id."""
     empty = _bucketed(spark.createDataFrame([], cons.CONSUMPTION_SCHEMA), buckets)
-    empty.write.mode("overwrite").format("parquet").partitionBy("bucket").saveAsTable(table)
+    ensure_database(spark, table)
+    writer = empty.write.mode("overwrite").format("parquet").partitionBy("bucket")
+    # With this option an overwriting insert replaces only the partitions it has rows for.
+    writer.option("partitionOverwriteMode", "dynamic").saveAsTable(table)
 
 
 def upsert_merchants(
@@ -163,14 +167,7 @@ def upsert_merchants(
         .join(new_rows.select("Merchant_id"), "Merchant_id", "left_anti")
     )
     merged = kept.select(*new_rows.columns).unionByName(new_rows).checkpoint(eager=True)
-    # insertInto takes the overwrite mode from the session, not from writer options.
-    conf = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(conf)
-    spark.conf.set(conf, "dynamic")
-    try:
-        merged.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(conf, previous)
+    merged.write.insertInto(table, overwrite=True)
     changed.unpersist()
 
 

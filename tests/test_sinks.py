@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+
 from pyspark.sql import functions as F
 
 from couponlens.operators.consumption import CONSUMPTION_SCHEMA
@@ -49,3 +53,27 @@ def test_table_save_twice_and_fallback(spark, tmp_dir):
     sinks.write_parquet(df, copy)
     assert sorted(map(tuple, sinks.table_or_parquet(spark, "t_absent", copy).collect())) == sorted(ROWS)
     assert sinks.table_or_parquet(spark, "t_roundtrip", copy).count() == len(ROWS)
+
+
+SECOND_SESSION = """
+import sys
+from pyspark.sql import SparkSession
+from couponlens.sources.sinks import save_table
+warehouse, rows = sys.argv[1], int(sys.argv[2])
+spark = (SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false")
+         .config("spark.sql.warehouse.dir", warehouse).getOrCreate())
+save_table(spark.range(rows), "couponlens.numbers")
+save_table(spark.range(rows), "couponlens.numbers")
+print("rows", spark.table("couponlens.numbers").count())
+"""
+
+
+def test_table_is_saved_by_sessions_that_share_a_warehouse(tmp_path):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    path = os.pathsep.join([root, os.environ.get("PYTHONPATH", "")])
+    for rows in (3, 5):
+        run = subprocess.run(
+            [sys.executable, "-c", SECOND_SESSION, str(tmp_path / "warehouse"), str(rows)],
+            capture_output=True, text=True, timeout=300, env=os.environ | {"PYTHONPATH": path},
+        )
+        assert f"rows {rows}" in run.stdout, run.stderr[-2000:]
