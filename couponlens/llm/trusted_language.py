@@ -28,6 +28,8 @@ SYMBOLS = 256
 #: Perplexities between these quantiles of the trusted documents are usual; the tolerance widens the range by a factor.
 QUANTILES = (0.005, 0.995)
 TOLERANCE = 1.2
+#: Documents from which a language has a range of its own.
+LEAST_TRUSTED = 100
 #: A text of n bytes may deviate by this over the root of n more, as a power of e: chance weighs more in short texts.
 SHORT_TEXT_SPREAD = 3.0
 
@@ -145,21 +147,24 @@ def classify(
 ) -> DataFrame:
     """The perplexity of each document, the usual range of its language, and the verdict.
 
-    ``labels`` has doc_id and a boolean ``trusted``; documents with a true one
-    train the model and set the ranges. Returns doc_id, lang, perplexity,
-    least, most and kept, one row per input row. A language without trusted
+    ``labels`` has doc_id and a boolean ``trusted``. Of the documents with a
+    true one, half train the model, and the other half, which it has not seen,
+    set the ranges. Returns doc_id, lang, perplexity,
+    least, most and kept, one row per input row. A language with few trusted
     documents, or null, has the range of all of them; without any trusted
     document everything is kept. Null texts count as empty, which no model can
     tell from others: texts without any byte are rejected.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     good = labels.where("trusted").select("doc_id").distinct()
-    model = train(rows.join(good, "doc_id", "left_semi"))
+    trains = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
+    model = train(rows.join(good.where(trains), "doc_id", "left_semi"))
     scored = stored(add_perplexity(rows.withColumn("n_bytes", F.octet_length("text")), model), "perplexities")
-    usual = scored.where("n_bytes > 0").join(good, "doc_id", "left_semi")
+    usual = scored.where("n_bytes > 0").join(good.where(~trains), "doc_id", "left_semi")
     ends = F.percentile_approx("perplexity", [float(q) for q in quantiles], 10_000)
     everywhere = usual.agg(ends.alias("overall"))
-    by_language = usual.groupBy(F.col("lang").alias("of")).agg(ends.alias("own"))
+    by_language = usual.groupBy(F.col("lang").alias("of")).agg(ends.alias("own"), F.count(F.lit(1)).alias("n"))
+    by_language = by_language.where(F.col("n") >= LEAST_TRUSTED)
     ranges = scored.join(F.broadcast(everywhere)).join(by_language, F.col("lang") == F.col("of"), "left")
     ends = F.coalesce("own", "overall")
     spread = tolerance * F.exp(SHORT_TEXT_SPREAD / F.sqrt(F.greatest("n_bytes", F.lit(1))))
