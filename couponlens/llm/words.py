@@ -1,7 +1,7 @@
 """Words and word sequences of whole Arrow text columns, as numpy arrays.
 
 A word is a run of characters other than space, tab, line feed, vertical tab,
-form feed and carriage return. Texts are handled in slices of a few megabytes,
+form feed and carriage return. Texts are handled in slices of two megabytes,
 so memory does not depend on how many rows a batch has; a text longer than
 that forms a slice of its own.
 """
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = (2 << 20) - 1
 
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -51,7 +51,7 @@ class Words:
 class Memo:
     """Remembers what a function gives for distinct byte strings, up to a number of them."""
 
-    def __init__(self, learn: Callable[[list[bytes]], Iterable[tuple[bytes, bytes]]], size: int = 1_000_000):
+    def __init__(self, learn: Callable[[list[bytes]], Iterable[tuple[bytes, bytes]]], size: int = 300_000):
         self.learn, self.size, self.known = learn, size, {}
 
     def __call__(self, distinct: list[bytes]) -> list[bytes]:
