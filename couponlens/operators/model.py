@@ -27,7 +27,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +38,8 @@ MAX_ITER = 50
 SEED = 42
 TRAIN_SHARE = 0.8
 _HASH_BUCKETS = 1_000_000
+#: Slots in use up to which the fit leaves out the others: picking slots costs each row a search over all picked ones.
+MOST_PICKED_SLOTS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -77,9 +78,7 @@ def used_slots(hashed: DataFrame, col: str = "hashed") -> list[int]:
     Read from the sparse layout of the vectors (never expanded); the list has
     at most ``hash_slots`` entries, whatever the number of rows.
     """
-    vec_schema = "struct<v:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
-    v = F.from_json(F.to_json(F.struct(F.col(col).alias("v"))), vec_schema)["v"]
-    slots = hashed.select(F.explode(v["indices"]).alias("slot")).distinct()
+    slots = hashed.select(F.explode(F.unwrap_udt(col)["indices"]).alias("slot")).distinct()
     return sorted(r["slot"] for r in slots.collect())
 
 
@@ -92,10 +91,13 @@ def fit(samples: DataFrame, settings: ModelSettings = ModelSettings()) -> Pipeli
     ones) therefore leaves the objective, its optimum and every prediction
     unchanged; at scoring time an id landing on an unused slot contributes 0,
     as its zero weight would. The solver then works on as many dimensions as
-    there are distinct hashed ids, not ``hash_slots``.
+    there are distinct hashed ids, not ``hash_slots``. Large data use most
+    slots; then nothing is left out, and the full width is fitted as it is.
     """
     hasher = _hasher(settings)
     slots = used_slots(hasher.transform(samples))
+    if len(slots) > MOST_PICKED_SLOTS:
+        return redemption_pipeline(settings).fit(samples)
     stages = [hasher]
     if slots:
         stages.append(VectorSlicer(inputCol="hashed", outputCol="hashed_used", indices=slots))
@@ -183,7 +185,7 @@ def validation_run(
     train = sided.where(F.col("side") == "train")
     valid = sided.where(F.col("side") == "valid")
     model = fit(train, settings)
-    scored = model.transform(valid)
+    scored = persisted(model.transform(valid).select("label", "rawPrediction", "probability"))
     n = sided.groupBy("side").count().collect()
     sizes = {r["side"]: r["count"] for r in n}
     return {
@@ -203,9 +205,25 @@ def fit_many(jobs: list, run, parallelism: int = 8) -> list:
 
 
 def feature_std(features: DataFrame, col: str = "features") -> np.ndarray:
-    """Sample standard deviation (divisor n - 1) of every slot, one distributed pass."""
-    row = features.select(Summarizer.metrics("std").summary(F.col(col)).alias("s")).first()
-    return row["s"]["std"].toArray()
+    """Sample standard deviation (divisor n - 1) of every slot.
+
+    Stored values are summed by slot, so no task holds a whole dense vector; the
+    zeros that sparse vectors leave out are added from the number of rows.
+    """
+    v = F.unwrap_udt(col)
+    slots = F.when(v["type"] == 0, v["indices"]).otherwise(F.sequence(F.lit(0), F.size(v["values"]) - 1))
+    width = F.when(v["type"] == 0, v["size"]).otherwise(F.size(v["values"]))
+    rows, size = features.agg(F.count(F.lit(1)), F.max(width)).first()
+    cells = features.select(F.explode(F.arrays_zip(slots.alias("slot"), v["values"].alias("value"))).alias("cell"))
+    found = (
+        cells.groupBy(F.col("cell.slot").alias("slot"))
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("cell.value").alias("mean"), F.var_pop("cell.value").alias("var"))
+        .toPandas()
+    )
+    squares = found["n"] * found["var"] + found["n"] * (rows - found["n"]) / max(rows, 1) * found["mean"] ** 2
+    std = np.zeros(size or 0)
+    std[found["slot"].to_numpy()] = np.sqrt(squares / max(rows - 1, 1))
+    return std
 
 
 @dataclass
@@ -295,14 +313,12 @@ def predictions(model: PipelineModel, features: DataFrame, digits: int = 6) -> D
 def vector_stats(assembled: DataFrame, hashed_slots: int) -> DataFrame:
     """Per sample: vector size, sum and non-zero count of the hashed slots, and the numeric slots.
 
-    The vectors are read through their JSON form (``type, size, indices,
-    values``), which keeps the sparse layout: a hashed vector with 2^18 slots
-    is never expanded to a dense array.
+    The vectors are read by their fields (``type, size, indices, values``),
+    which keeps the sparse layout: a hashed vector with 2^18 slots is never
+    expanded to a dense array.
     """
-    vec_schema = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-    h = F.from_json(F.to_json(F.struct(F.col("hashed").alias("v"))), f"struct<v:{vec_schema}>")["v"]
-    hashed_values = F.filter(h["values"], lambda v: v != 0.0)
-    f = F.from_json(F.to_json(F.struct(F.col("features").alias("v"))), f"struct<v:{vec_schema}>")["v"]
+    hashed_values = F.filter(F.unwrap_udt("hashed")["values"], lambda v: v != 0.0)
+    f = F.unwrap_udt("features")
     size = F.when(f["type"] == 0, f["size"]).otherwise(F.size(f["values"]))
     slot_values = F.map_from_arrays(f["indices"], f["values"])
 

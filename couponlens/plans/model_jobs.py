@@ -59,6 +59,7 @@ def redemption_validation_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     run = model.validation_run(_samples(spark, data_dir))
     print(f"Validation AUC: {run['auc']:.6f}" if run["auc"] is not None else "Validation AUC: undefined")
     run["sided"].unpersist()
+    run["scored"].unpersist()
     return _frame(
         spark, [(run["n_train"], run["n_valid"], run["auc"])],
         [("n_train", LongType()), ("n_valid", LongType()), ("auc", DoubleType())],
@@ -90,6 +91,7 @@ def validate_and_predict(spark: SparkSession, data_dir: str, out_dir: str) -> tu
     def validate(_: int):
         run = model.validation_run(samples)
         run["sided"].unpersist()
+        run["scored"].unpersist()
         return run["auc"]
 
     def refit(_: int):
@@ -123,6 +125,7 @@ def prediction_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     run = model.validation_run(_samples(spark, data_dir))
     result = model.calibration(run["scored"]).collect()
     run["sided"].unpersist()
+    run["scored"].unpersist()
     return _frame(
         spark, [tuple(r) for r in result],
         [("bin", IntegerType()), ("rows", LongType()), ("mean_pred", DoubleType()), ("pos_rate", DoubleType())],
@@ -134,6 +137,7 @@ def validation_confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame
     run = model.validation_run(_samples(spark, data_dir))
     result = model.confusion_counts(run["scored"]).collect()
     run["sided"].unpersist()
+    run["scored"].unpersist()
     return _frame(
         spark, [tuple(r) for r in result],
         [("tp", LongType()), ("fp", LongType()), ("tn", LongType()), ("fn", LongType())],

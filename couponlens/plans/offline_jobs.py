@@ -210,6 +210,8 @@ def offline_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         F.when(failing.isNull(), F.lit("typed")).otherwise(F.lit("quarantine")).alias("outcome"),
         F.date_format(recv, "yyyy-MM").alias("recv_month"),
     )
+    # One task writes a small month, several a large one, instead of every task a file for every month.
+    rows = rows.hint("rebalance", F.col("outcome"), F.col("recv_month"))
     sinks.write_parquet(rows, f"{out}/offline_ingest", partition_by=["outcome", "recv_month"])
     typed_schema = rows.schema
     return read_offline_typed(spark, out, typed_schema)

@@ -184,7 +184,7 @@ def online_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     The log is read once: every line is classified and written in one pass to
     a table divided by ``outcome`` (``typed`` or ``quarantine``; header lines
     are dropped). The typed table and the quarantine table are its two
-    partitions.
+    partitions; only quarantined rows keep the raw line.
     """
     from couponlens.functions.rules import compact_date
 
@@ -206,8 +206,7 @@ def online_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         "use_date",
         compact_date("received").alias("recv_day"),
         compact_date("use_date").alias("use_day"),
-        "line",
-        "file_time",
+        *(F.when(outcome == "quarantine", F.col(c)).alias(c) for c in ("line", "file_time")),
         "reason",
         outcome.alias("outcome"),
     ).where(F.col("outcome").isNotNull())

@@ -94,9 +94,15 @@ def start_watermarked_daily_redemptions(
     Event time is the use day at midnight UTC; the watermark trails the latest
     use day seen by ``lateness_days``. A closed day is appended once to a
     Parquet folder, whose commit log makes the append exactly-once.
+
+    A use dated after its file's arrival is an error that would close every day
+    before it. Such lines are left out; the query's progress counts them as
+    ``future_dated`` in its observed metrics.
     """
-    dated = positional_scan(lines).where(is_redemption()).withColumn("_day", compact_date("use_date"))
-    events = dated.where(F.col("_day").isNotNull()).withColumn(
+    dated = positional_scan(lines, extra=True).where(is_redemption()).withColumn("_day", compact_date("use_date"))
+    future = F.coalesce(F.col("_day") > oq.utc_day("file_time"), F.lit(False))
+    checked = dated.withColumn("_future", future).observe("use_days", F.count_if("_future").alias("future_dated"))
+    events = checked.where(F.col("_day").isNotNull() & ~F.col("_future")).withColumn(
         "event_time", F.timestamp_seconds(F.unix_date("_day").cast("bigint") * F.lit(86400))
     )
     days = (
@@ -203,36 +209,28 @@ def read_top10_merchants(spark: SparkSession, top_dir: str) -> DataFrame:
     return sinks.latest_snapshot(spark, top_dir).orderBy(*cons.ratio_order())
 
 
-def _append_once_per_file(per_batch, name: str, lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None):
-    """Run ``per_batch`` on each micro-batch and append its per-file rows, each file once."""
-    spark = lines.sparkSession
+def _start_file_totals(totals: DataFrame, name: str, out_dir: str, checkpoint_dir: str, trigger: dict | None):
+    """Keep one row per log file current; a file may arrive in several parts, over several batches."""
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        rows = per_batch(batch)
-        earlier = sinks.written_before(spark, out_dir, batch_id)
-        if earlier is not None:
-            rows = rows.join(earlier.select("file_name"), "file_name", "left_anti")
-        sinks.write_batch(rows, out_dir, batch_id)
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_upsert_batch(batch, out_dir, batch_id, ["file_name"], SNAPSHOT_EVERY)
 
-    return _start(lines, name, checkpoint_dir, trigger, mode="append", batch_fn=append)
+    return _start(totals, name, checkpoint_dir, trigger, batch_fn=upsert)
 
 
 def start_file_audit(lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append one audit row per arriving file; a file already audited is not audited again."""
-    return _append_once_per_file(oq.file_audit, "file_audit", lines, out_dir, checkpoint_dir, trigger)
+    """Audit each arriving log file: line counts by outcome, redemptions and use days."""
+    return _start_file_totals(oq.file_audit(lines), "file_audit", out_dir, checkpoint_dir, trigger)
 
 
 def start_late_lines(lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
-    """Append, per arriving file, its dated and late line counts."""
-
-    def per_batch(batch: DataFrame) -> DataFrame:
-        return oq.late_lines(positional_scan(batch, extra=True))
-
-    return _append_once_per_file(per_batch, "late_lines", lines, out_dir, checkpoint_dir, trigger)
+    """Count the dated and the late lines of each arriving log file."""
+    totals = oq.late_lines(positional_scan(lines, extra=True))
+    return _start_file_totals(totals, "late_lines", out_dir, checkpoint_dir, trigger)
 
 
-def read_appended(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.appended(spark, out_dir)
+def read_file_totals(spark: SparkSession, out_dir: str) -> DataFrame:
+    return sinks.latest_per_key(spark, out_dir, ["file_name"])
 
 
 def start_receipt_scoring(

@@ -74,17 +74,3 @@ def latest_snapshot(spark: SparkSession, out_dir: str) -> DataFrame:
     rows = batch_rows(spark, out_dir)
     last = rows.agg(F.max("batch_id")).scalar()
     return rows.where(F.col("batch_id") == last).drop("batch_id")
-
-
-def appended(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every row appended by any batch."""
-    return batch_rows(spark, out_dir).drop("batch_id")
-
-
-def written_before(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame | None:
-    """Rows written by other batches than ``batch_id``, or None before the first write."""
-    try:
-        rows = batch_rows(spark, out_dir)
-    except AnalysisException:
-        return None  # no batch has written yet
-    return rows.where(F.col("batch_id") != F.lit(batch_id))

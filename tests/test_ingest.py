@@ -17,6 +17,8 @@ def test_online_ingest_accounts_for_every_line(spark, odd, tmp_dir):
     reasons = {r["reason"]: r["count"] for r in quarantine.groupBy("reason").count().collect()}
     assert reasons.get("short", 0) == rejects["short"] and reasons.get("bad_merchant", 0) == rejects["bad_merchant"]
     assert typed.where(F.col("Merchant_id").isNull()).count() == 0
+    assert spark.read.parquet(f"{tmp_dir}/online_ingest").where("outcome = 'typed' and line is not null").isEmpty()
+    assert quarantine.where(F.col("line").isNull()).isEmpty()
 
 
 def test_offline_ingest_accounts_for_every_row(spark, odd, tmp_dir):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,11 +47,6 @@ def test_prediction_laws(spark, sf001, tmp_dir):
     assert 0.0 <= stats[0] and stats[1] <= 1.0
     share = offline_jobs.redemption_training_samples(spark, sf001).agg(F.avg("label")).first()[0]
     assert abs(stats[2] - share) <= 0.05
-    same_input = preds.groupBy("User_id", "Coupon_id", "Date_received").agg(F.countDistinct("Probability").alias("k"))
-    # Rows with equal ids and receipt text may still differ in discount or distance; equal full inputs agree.
-    feats = offline_jobs.scoring_features(spark, sf001)
-    assert feats.distinct().count() <= feats.count()
-    assert same_input.count() > 0
     csv = spark.read.option("header", True).csv(f"{tmp_dir}/predictions_csv")
     assert csv.columns == ["User_id", "Coupon_id", "Date_received", "Probability"] and csv.count() == kept
 
@@ -90,6 +86,30 @@ def test_numeric_weights_cover_seven_features(spark, samples):
     assert [r[1] for r in rows] == pytest.approx(list(coef))
 
 
+def test_equal_inputs_get_equal_probabilities(spark, sf001, samples):
+    receipts = offline_jobs.scoring_features(spark, sf001)
+    scored = model.fit(samples, SMALL).transform(receipts.union(receipts))
+    chance = F.round(model.probability_of_use(scored), 12)
+    groups = scored.select(*receipts.columns, chance.alias("p")).groupBy(*receipts.columns)
+    assert groups.agg(F.countDistinct("p").alias("k"), F.count("p").alias("n")).where("k != 1 or n < 2").isEmpty()
+
+
+def test_slot_deviations_by_hand(spark):
+    from pyspark.ml.linalg import Vectors
+
+    vectors = [Vectors.sparse(4, {1: 2.0}), Vectors.dense([1.0, 0.0, 5.0, 0.0]), Vectors.sparse(4, {1: 1.0, 2: 3.0})]
+    df = spark.createDataFrame([(v,) for v in vectors], ["features"])
+    assert model.feature_std(df) == pytest.approx(np.std([v.toArray() for v in vectors], axis=0, ddof=1))
+
+
+def test_many_slots_are_fitted_at_full_width(spark, samples, monkeypatch):
+    picked = model.fit(samples, SMALL)
+    monkeypatch.setattr(model, "MOST_PICKED_SLOTS", 10)
+    full = model.fit(samples, SMALL)
+    assert model.hashed_width(full) == SMALL.hash_slots >= model.hashed_width(picked)
+    assert full.stages[-1].intercept == pytest.approx(picked.stages[-1].intercept, rel=1e-6)
+
+
 def test_fit_on_used_slots_equals_full_width_model(spark, sf001):
     """Solving on the hashed slots in use gives the full 2^18-slot model: same objective and predictions."""
     samples = features.training_samples(inputs.offline(spark, sf001)).cache()

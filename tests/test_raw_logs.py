@@ -48,6 +48,20 @@ def test_online_text_files_numbered(spark, tmp_dir):
     assert rows == want
 
 
+def test_lines_numbered_over_several_splits(spark, tmp_dir):
+    lines = [f"{n},2,1,fixed,fixed,null,20160101" for n in range(2000)]
+    with open(f"{tmp_dir}/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines) + "\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        assert spark.read.text(tmp_dir).rdd.getNumPartitions() > 1
+        got = read_online_log_files(spark, tmp_dir).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r["line_no"], r["line"]) for r in got] == [*enumerate(lines, 1)]
+
+
 def test_random_split_option(spark, sf0001):
     samples = inputs.offline(spark, sf0001)
     from couponlens.operators.features import training_samples

@@ -70,13 +70,43 @@ def test_merchant_upsert_and_top10(spark, tmp_dir):
     assert top == [tuple(r) for r in consumption.positive_ratio_top(want, 10).collect()]
 
 
-def test_file_audit_each_file_once(spark, tmp_dir):
-    _land(spark, tmp_dir, FILES)
+def test_file_totals_cover_files_that_arrive_in_parts(spark, tmp_dir):
+    name, arrived, lines = FILES[0]
+    first, second = (name, arrived, lines[:3]), (name, arrived, lines[3:])
+    _land(spark, tmp_dir, [first, *FILES[1:], second])
+    landing = f"{tmp_dir}/landing"
     for _ in range(2):
-        jobs.start_file_audit(online_line_stream(spark, f"{tmp_dir}/landing"), f"{tmp_dir}/out", f"{tmp_dir}/ckpt").awaitTermination()
-    got = jobs.read_appended(spark, f"{tmp_dir}/out")
-    want = online_quality.file_audit(_batch_lines(spark, FILES))
-    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+        jobs.start_file_audit(online_line_stream(spark, landing), f"{tmp_dir}/audit", f"{tmp_dir}/c1").awaitTermination()
+    jobs.start_late_lines(online_line_stream(spark, landing), f"{tmp_dir}/late", f"{tmp_dir}/c2").awaitTermination()
+    whole = _batch_lines(spark, FILES)
+    for out, want in (
+        ("audit", online_quality.file_audit(whole)),
+        ("late", online_quality.late_lines(positional_scan(whole, extra=True))),
+    ):
+        got = jobs.read_file_totals(spark, f"{tmp_dir}/{out}")
+        assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_watermark_ignores_future_dates_and_drops_late_lines(spark, tmp_dir):
+    # Made-up files: a use dated 2099, then one of a day that is still open, and at last one of a day closed by March.
+    # Lines are dropped from the second batch after the one that closed their day.
+    def file(name, arrived, *days):
+        return name, arrived, [HEADER, *(f"1,2,1,fixed,fixed,null,{day}" for day in days)]
+
+    _land(spark, tmp_dir, [
+        file("a.csv", dt.datetime(2016, 1, 8), "20160104", "20991231"),
+        file("b.csv", dt.datetime(2016, 1, 15), "20160104", "20160111"),
+        file("c.csv", dt.datetime(2016, 3, 8), "20160301"),
+        file("d.csv", dt.datetime(2016, 3, 15), "20160302"),
+        file("e.csv", dt.datetime(2016, 3, 22), "20160104"),
+    ])
+    query = jobs.start_watermarked_daily_redemptions(
+        online_line_stream(spark, f"{tmp_dir}/landing"), f"{tmp_dir}/out", f"{tmp_dir}/ckpt"
+    )
+    query.awaitTermination()
+    closed = {r["day"]: r["redemptions"] for r in spark.read.parquet(f"{tmp_dir}/out").collect()}
+    assert closed == {dt.date(2016, 1, 4): 2, dt.date(2016, 1, 11): 1}
+    assert sum(p.observedMetrics["use_days"]["future_dated"] for p in query.recentProgress if p.numInputRows) == 1
 
 
 def test_daily_redemptions_count_late_lines(spark, tmp_dir):
