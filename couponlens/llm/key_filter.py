@@ -8,7 +8,10 @@ spread, the highest need not be.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,3 +40,18 @@ def maybe_in(filled: np.ndarray, keys: np.ndarray) -> np.ndarray:
     one, low = np.uint64(1), np.uint64(63)
     wanted = one << (keys & low) | one << (keys >> np.uint64(6) & low) | one << (keys >> np.uint64(12) & low)
     return filled[keys >> np.uint64(18) & np.uint64((1 << BLOCK_BITS) - 1)] & wanted == wanted
+
+
+def rows_maybe_in(rows: DataFrame, column: str, table: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` the table lacks, for an exact join of long rows to follow.
+
+    The column must have one type in both.
+    """
+    known, columns = key_filter(table.select(F.xxhash64(column).alias("key")), "key"), rows.columns
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["_key"].to_numpy().view(np.uint64)
+            yield batch.select(columns).filter(pa.array(maybe_in(known.value, keys)))
+
+    return rows.withColumn("_key", F.xxhash64(column)).mapInArrow(keep, rows.schema)

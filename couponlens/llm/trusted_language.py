@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponlens.llm.byte_contexts import codes_of, count_codes, distinct_codes, find, largest_part
+from couponlens.llm.key_filter import rows_maybe_in
 from couponlens.llm.storage import stored
 from couponlens.llm.words import slices
 
@@ -156,9 +157,12 @@ def classify(
     tell from others: texts without any byte are rejected.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(lang).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    good = labels.where("trusted").select("doc_id").distinct()
+    ids = labels.where("trusted").select(F.col("doc_id").cast(rows.schema["doc_id"].dataType))
+    good = stored(ids.distinct(), "trusted-ids")
     trains = F.pmod(F.xxhash64("doc_id"), F.lit(2)) == 0
-    model = train(rows.join(good.where(trains), "doc_id", "left_semi"))
+    # Few texts are trusted, so the others are left out before the join moves texts.
+    training = rows_maybe_in(rows.select("doc_id", "text").where(trains), "doc_id", good.where(trains))
+    model = train(training.join(good, "doc_id", "left_semi"))
     scored = stored(add_perplexity(rows.withColumn("n_bytes", F.octet_length("text")), model), "perplexities")
     usual = scored.where("n_bytes > 0").join(good.where(~trains), "doc_id", "left_semi")
     ends = F.percentile_approx("perplexity", [float(q) for q in quantiles], 10_000)
