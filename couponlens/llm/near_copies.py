@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,7 +106,10 @@ def _first_members(rows: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _documents(rows: DataFrame, size: int, percent: int, shared: DataFrame, kind: str) -> DataFrame:
-    """Each document with its set's size and name; where it may have a partner, also its shared first members and the set."""
+    """Each document with its set's size and name; where it may have a partner, also its shared first members and the set.
+
+    A task gives each distinct set once, so ``name`` and ``part``, the task's number, tell where a set is.
+    """
     known = key_filter(shared, "member")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,15 +137,16 @@ def _documents(rows: DataFrame, size: int, percent: int, shared: DataFrame, kind
                         "name": pa.array(names, pa.int64()),
                         "first": pa.array(firsts, pa.list_(pa.int64())),
                         "members": pa.array(packed, pa.binary()),
+                        "part": pa.array([TaskContext.get().partitionId()] * len(part), pa.int32()),
                     }
                 )
 
-    schema = f"doc_id {kind}, n_shingles long, name long, first array<long>, members binary"
+    schema = f"doc_id {kind}, n_shingles long, name long, first array<long>, members binary, part int"
     return rows.mapInArrow(describe, schema)
 
 
 def _groups(candidates: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """Which sets meet: pivot, name. Sets that share a first member meet at its smallest set.
+    """Which sets meet: pivot, name, part. Sets that share a first member meet at its smallest set.
 
     Two similar sets share at least ``needed`` first members, so each can do
     without one fewer than that. In one order for all sets, these are members
@@ -151,12 +156,13 @@ def _groups(candidates: DataFrame, shared: DataFrame, percent: int) -> DataFrame
     popular = shared.groupBy("pivot").agg(F.count(F.lit(1)).alias("members"))
     rank = F.struct(F.col("sets") <= COMMON_MEMBER, "members", "pivot", "member")
     ranked = shared.join(popular, "pivot").select("member", rank.alias("rank"))
-    met = candidates.select("name", F.col("n_shingles").alias("n"), F.explode("first").alias("member")).join(ranked, "member")
+    firsts = candidates.select("name", "part", F.col("n_shingles").alias("n"), F.explode("first").alias("member"))
+    met = firsts.join(ranked, "member")
     least = (F.floor(F.ceil(F.col("n") * percent / 100) * EXTRA_PERCENT / 100) + 1).cast("int")
-    hits = met.groupBy("name", "n").agg(F.sort_array(F.collect_list("rank"), asc=False).alias("hits"))
+    hits = met.groupBy("name", "part", "n").agg(F.sort_array(F.collect_list("rank"), asc=False).alias("hits"))
     kept = F.slice("hits", 1, F.greatest(F.size("hits") - least + 1, F.lit(0)))
     pivots = F.array_distinct(F.transform(kept, lambda hit: hit["pivot"]))
-    return hits.where(F.size("hits") >= least).select(F.explode(pivots).alias("pivot"), "name")
+    return hits.where(F.size("hits") >= least).select(F.explode(pivots).alias("pivot"), "name", "part")
 
 
 def _join_groups(rows: DataFrame, percent: int) -> DataFrame:
@@ -174,21 +180,20 @@ def _join_groups(rows: DataFrame, percent: int) -> DataFrame:
 
 def _with_members(rows: DataFrame, sets: DataFrame) -> DataFrame:
     """Join narrow rows with the members of their sets, which are only moved where the rows are too many to send around."""
-    return sets.join(F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows, "name")
+    return sets.join(F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows, ["name", "part"])
 
 
-def _links(candidates: DataFrame, groups: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Links that connect all similar sets: a, b."""
+def _links(sets: DataFrame, groups: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Links that connect all similar sets: a, b. ``sets`` has name, part and members."""
     sizes = groups.groupBy("pivot").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / block_sets).cast("int")
     dealt = stored(groups.join(sizes, "pivot").withColumn("blocks", blocks).drop("size"), "groups")
-    sets = candidates.select("name", "members")
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     own = F.array(F.pmod(F.xxhash64("name"), F.col("blocks")).cast("int"))
     order = Window.partitionBy("pivot").orderBy("name")
     bridges = dealt.where("blocks > 1").withColumn("place", F.row_number().over(order)).where(F.col("place") <= BRIDGES)
-    first = dealt.select("pivot", "name", F.explode(own).alias("block")).union(
-        bridges.select("pivot", "name", F.explode(F.array_except(everywhere, own)).alias("block"))
+    first = dealt.select("pivot", "name", "part", F.explode(own).alias("block")).union(
+        bridges.select("pivot", "name", "part", F.explode(F.array_except(everywhere, own)).alias("block"))
     )
     ready = _with_members(first, sets).withColumns({"label": F.col("name"), "query": F.lit(True)})
     links = stored(_join_groups(ready, percent), "links")
@@ -234,8 +239,12 @@ def near_copies(
     shared = stored(members.where("pivot != other").drop("other"), "shared-members")
     kind = rows.schema["doc_id"].dataType.simpleString()
     described = stored(_documents(rows, size, percent, shared, kind), "document-sets")
-    candidates = described.where("first is not null").dropDuplicates(["name"])
-    links = _links(candidates, _groups(candidates, shared, percent), percent, block_sets)
+    sets = described.where("first is not null")
+    # Of equal sets one is compared; it is chosen without moving the sets themselves.
+    chosen = F.min(F.struct("part", "n_shingles", "first")).alias("chosen")
+    candidates = sets.groupBy("name").agg(chosen).select("name", "chosen.*")
+    groups = stored(_groups(candidates, shared, percent), "meetings")
+    links = _links(sets.select("name", "part", "members"), groups, percent, block_sets)
     labels = connected_components(links).withColumnsRenamed({"node": "name", "component": "label"})
     placed = described.select("doc_id", "n_shingles", "name").join(labels, "name", "left")
     placed = placed.withColumn("label", F.coalesce("label", "name"))
