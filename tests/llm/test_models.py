@@ -12,6 +12,7 @@ import pytest
 
 from couponlens.llm import word_frequencies
 from couponlens.llm.byte_contexts import codes_of
+from couponlens.llm.key_filter import rows_maybe_in
 from couponlens.llm.partial_matching import add_score, train
 from couponlens.llm.trusted_language import classify
 from couponlens.llm.trusted_language import train as train_trusted
@@ -87,3 +88,11 @@ def test_codes_frame_each_text():
     codes, first = codes_of(pa.array(["ab", None, "c"], pa.string()), 2)
     assert [hex(c) for c in codes] == ["0xff61", "0x6162", "0x62ff", "0xffff", "0xff63", "0x63ff"]
     assert first.tolist() == [0, 3, 4, 6]
+
+
+def test_filter_loses_no_row_of_the_table(spark):
+    rows = spark.range(5000).selectExpr("nullif(id, 7) as id", "repeat('x', 3) as text")
+    table = spark.range(0, 5000, 10)
+    left = {r.id for r in rows_maybe_in(rows, "id", table).collect()}
+    assert {*range(0, 5000, 10)} <= left and len(left) < 1000
+    assert rows_maybe_in(rows, "id", table.limit(0)).isEmpty()
