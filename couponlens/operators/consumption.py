@@ -37,8 +37,8 @@ def consumption_classes(scanned: DataFrame) -> DataFrame:
     return scanned.select("file_name", "line_no", consumption_class().alias("class"))
 
 
-def merchant_consumption(scanned_with_merchant: DataFrame) -> DataFrame:
-    """``Merchant_id, Negative, Normal, Positive`` per valid merchant, ordered by merchant."""
+def count_consumption(scanned_with_merchant: DataFrame) -> DataFrame:
+    """``Merchant_id, Negative, Normal, Positive`` per valid merchant, in no order."""
     c, d = F.col("coupon"), F.col("use_date")
     counts = (
         scanned_with_merchant.where(F.col("Merchant_id").isNotNull())
@@ -49,7 +49,12 @@ def merchant_consumption(scanned_with_merchant: DataFrame) -> DataFrame:
             F.count_if(c.isNotNull() & d.isNotNull()).alias("Positive"),
         )
     )
-    return conform_consumption(counts).orderBy("Merchant_id")
+    return conform_consumption(counts)
+
+
+def merchant_consumption(scanned_with_merchant: DataFrame) -> DataFrame:
+    """``Merchant_id, Negative, Normal, Positive`` per valid merchant, ordered by merchant."""
+    return count_consumption(scanned_with_merchant).orderBy("Merchant_id")
 
 
 def conform_consumption(df: DataFrame) -> DataFrame:

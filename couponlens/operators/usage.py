@@ -26,14 +26,14 @@ def redemption_lines(scanned: DataFrame) -> DataFrame:
     return scanned.where(is_redemption())
 
 
+def count_uses(scanned: DataFrame) -> DataFrame:
+    """``coupon, uses`` over redemption lines, in no order."""
+    return redemption_lines(scanned).groupBy("coupon").agg(F.count(F.lit(1)).alias("uses"))
+
+
 def coupon_usage_counts(scanned: DataFrame) -> DataFrame:
     """``coupon, uses`` over redemption lines, most used first, ties by coupon text."""
-    return (
-        redemption_lines(scanned)
-        .groupBy("coupon")
-        .agg(F.count(F.lit(1)).alias("uses"))
-        .orderBy(*usage_order())
-    )
+    return count_uses(scanned).orderBy(*usage_order())
 
 
 def coupon_usage_top(counts: DataFrame, k: int = 10) -> DataFrame:

@@ -46,7 +46,7 @@ def _materialize(df: DataFrame, path: str) -> DataFrame:
 def coupon_usage_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Redemptions per coupon, most used first; writes the full list and the top ten as text reports."""
     out = out_dir or new_output_dir(spark, "coupon_usage_counts")
-    counts = _materialize(usage.coupon_usage_counts(online_scan(spark, data_dir)), f"{out}/counts")
+    counts = _materialize(usage.count_uses(online_scan(spark, data_dir)), f"{out}/counts")
     ordered = counts.orderBy(*usage.usage_order())
     line = sinks.report_line("coupon", F.col("uses").cast("string")).alias("value")
     sinks.write_text_report(ordered.select(line), f"{out}/coupon_usage_report")
@@ -56,7 +56,7 @@ def coupon_usage_counts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def coupon_usage_top10(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most redeemed online coupons."""
-    return usage.coupon_usage_top(usage.coupon_usage_counts(online_scan(spark, data_dir)), 10)
+    return usage.coupon_usage_top(usage.count_uses(online_scan(spark, data_dir)), 10)
 
 
 def coupon_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def coupon_usage_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_usage_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all online redemptions held by the top coupon and by the top ten."""
-    return usage.coupon_usage_concentration(usage.coupon_usage_counts(online_scan(spark, data_dir)))
+    return usage.coupon_usage_concentration(usage.count_uses(online_scan(spark, data_dir)))
 
 
 def merchant_top_used_coupons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +83,7 @@ def save_consumption_table(
     spark: SparkSession, data_dir: str, table: str = CONSUMPTION_TABLE, parquet_copy: str | None = None
 ) -> DataFrame:
     """Compute the merchant counts and save them as a managed table (and optionally a Parquet copy)."""
-    counts = merchant_consumption_counts(spark, data_dir)
-    sinks.save_table(counts, table)
+    sinks.save_table(cons.count_consumption(online_scan_with_merchant(spark, data_dir)), table)
     saved = spark.table(table)
     if parquet_copy:
         sinks.write_parquet(saved, parquet_copy)

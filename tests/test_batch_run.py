@@ -2,7 +2,16 @@
 
 from __future__ import annotations
 
-from couponlens.plans import batch, offline_jobs, online_jobs
+import os
+
+import pytest
+
+from couponlens.operators import model
+from couponlens.plans import batch, model_jobs, offline_jobs, online_jobs
+
+
+def fail(*_, **__):
+    raise RuntimeError("made to fail")
 
 
 def test_batch_run_outputs(spark, sf0001, tmp_dir):
@@ -22,3 +31,17 @@ def test_batch_rerun_replaces_outputs(spark, sf0001, tmp_dir):
     first = {r["output"]: r["rows"] for r in batch.lab_batch_run(spark, sf0001, out_dir=tmp_dir).collect()}
     second = {r["output"]: r["rows"] for r in batch.lab_batch_run(spark, sf0001, out_dir=tmp_dir).collect()}
     assert first == second
+
+
+def test_failure_ends_the_batch(spark, sf0001, tmp_dir, monkeypatch):
+    monkeypatch.setattr(offline_jobs, "coupon_time_distribution", fail)
+    with pytest.raises(RuntimeError, match="made to fail"):
+        batch.lab_batch_run(spark, sf0001, out_dir=tmp_dir)
+    assert set(os.listdir(tmp_dir)) == {"coupon_usage_counts", "merchant_consumption"}
+
+
+def test_no_predictions_if_validation_fails(spark, sf0001, tmp_dir, monkeypatch):
+    monkeypatch.setattr(model, "validation_run", fail)
+    with pytest.raises(RuntimeError, match="made to fail"):
+        model_jobs.validate_and_predict(spark, sf0001, tmp_dir)
+    assert not os.listdir(tmp_dir)

@@ -125,3 +125,14 @@ def test_fit_on_used_slots_equals_full_width_model(spark, sf001):
     pb = sorted(map(tuple, model.predictions(full, scored).collect()), key=str)
     assert pa == pb
     samples.unpersist()
+
+
+def test_sweeps_and_folds(spark, sf0001):
+    n = offline_jobs.redemption_training_samples(spark, sf0001).count()
+    widths = model_jobs.hash_width_sweep(spark, sf0001, slots=[64, 4096]).collect()
+    assert [(r.slots, r.n_features) for r in widths] == [(64, 71), (4096, 4103)]
+    penalties = model_jobs.regularization_sweep(spark, sf0001, regs=[0.001, 1.0]).collect()
+    assert [r.reg for r in penalties] == [0.001, 1.0] and penalties[0].coef_norm > penalties[1].coef_norm
+    folds = model_jobs.cross_validated_auc(spark, sf0001, folds=3).collect()
+    assert [r.fold for r in folds] == [1, 2, 3] and sum(r.n_valid for r in folds) == n
+    assert all(0 <= r.auc <= 1 for r in [*widths, *penalties, *folds])

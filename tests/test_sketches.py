@@ -37,6 +37,11 @@ def test_heavy_hitters(spark, sf001):
         assert abs(e - counts[c]) <= 0.005 * n
 
 
+def test_heavy_hitters_read_the_log_once(spark, sf0001):
+    plan = online_jobs.approx_coupon_heavy_hitters(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
 def test_lag_quantiles(spark, sf001):
     from couponlens.operators import receipts
 
