@@ -4,9 +4,11 @@ Every block of text has a tag path: the block-level elements from the root to
 it. A content path carries much text and punctuation for each of its blocks, a
 menu or a list of links little. Both ratios are summed per path, smoothed over
 neighbouring paths, and multiplied; paths above a threshold are content. The
-element that holds most of the content is the article, and its blocks are the
-text. Elements that say themselves that they are no content (navigation,
-adverts, comments, forms) are left out from the start.
+smallest element that holds all of the content and its headline is the article,
+or the article element around it, and its blocks are the text. Elements that say
+themselves that they are no content (navigation, adverts, comments, forms) are
+left out from the start. A form or a class name can also stand around the whole
+page, so these do not count where most of the page's text is within.
 """
 
 from __future__ import annotations
@@ -48,8 +50,8 @@ CLOSES = {
 }
 
 # Elements, roles, and words of a class or id that mark what is not the article.
-ASIDE = set("nav footer aside form button select dialog menu head object canvas audio video".split())
-ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar form".split())
+ASIDE = set("nav footer aside button select dialog menu head object canvas audio video".split())
+ASIDE_ROLES = set("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar".split())
 ASIDE_WORDS = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
     "menu breadcrumb breadcrumbs sidebar widget footer header masthead topbar comment comments disqus replies cookie "
@@ -58,31 +60,49 @@ ASIDE_WORDS = set(
     "copyright disclaimer hidden".split()
 )
 CONTENT = {"html", "body", "main", "article"}
+# Words of a class that mark the article, when no word of the same class marks an aside.
+CONTENT_WORDS = set("article content entry main page post story text".split())
 
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 NEIGHBOUR_WEIGHT = 0.25
 THRESHOLD = 0.5
-ARTICLE_SHARE = 0.7
+
+#: A block of text: its tag path, the numbers of the elements it lies in, and the text.
+Block = tuple[tuple[str, ...], tuple[int, ...], str]
 
 
 def is_aside(name: str, attributes: str, within_article: bool) -> bool:
-    """Whether an element holds something other than the article."""
+    """Whether an element surely holds something other than the article."""
     if name in ASIDE or name == "header" and not within_article:
         return True
-    if name in CONTENT or not attributes:
+    if name in CONTENT:
         return False
     for key, value in NAMING.findall(attributes):
         key, value = key.lower(), value.strip("\"'").lower()
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "role" and value in ASIDE_ROLES:
             return True
-        if key in ("class", "id") and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", value)):
-            return True
     return False
 
 
-def blocks_of(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
-    """Each block of text outside asides: its tag path, the numbers of the elements it lies in, and the text."""
-    blocks, pieces = [], []
+def seems_aside(name: str, attributes: str) -> tuple[bool, bool]:
+    """Whether an element is a form or named like an aside, and whether it is also named like an article."""
+    if name in CONTENT:
+        return False, False
+    aside, article = name == "form", False
+    for key, value in NAMING.findall(attributes):
+        key, value = key.lower(), value.strip("\"'").lower()
+        aside |= key == "role" and value == "form"
+        if key in ("class", "id"):
+            for words in (set(re.split(r"[^a-z]+", part)) for part in value.split()):
+                named = not ASIDE_WORDS.isdisjoint(words)
+                aside |= named
+                article |= not named and not CONTENT_WORDS.isdisjoint(words)
+    return aside, article
+
+
+def blocks_of(html: str) -> list[Block]:
+    """Each block of text outside asides."""
+    blocks, pieces, doubtful = [], [], {}
     names, numbers, asides, count = [], [], [], 0
 
     def flush() -> None:
@@ -104,7 +124,8 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
             pieces.append(" ")
         if not name or name in VOID:
             continue
-        if name in INLINE and not is_aside(name, tag["attributes"], True) and name not in names:
+        seems, named = seems_aside(name, tag["attributes"])
+        if name in INLINE and not seems and not is_aside(name, tag["attributes"], True) and name not in names:
             continue
         if tag["end"]:
             if name in names:
@@ -124,12 +145,36 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], tuple[int, ...], str]]:
         asides.append(is_aside(name, tag["attributes"], "article" in names or "main" in names))
         names.append(name)
         numbers.append(count)
+        if seems:
+            doubtful[count] = named
     pieces.append(html[at:])
     flush()
-    return blocks
+    return without_asides(blocks, doubtful)
 
 
-def content_paths(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) -> set[tuple[str, ...]]:
+def without_asides(blocks: list[Block], doubtful: dict[int, bool]) -> list[Block]:
+    """The blocks outside those ``doubtful`` elements that are asides; the value tells which are named like an article.
+
+    An element with most of the page's text is none if it is named like an
+    article, holds the headline, or leaves no sentences to the rest of the page.
+    """
+    sizes: dict[int, int] = {}
+    for _, numbers, text in blocks:
+        for n in numbers:
+            if n in doubtful:
+                sizes[n] = sizes.get(n, 0) + len(text)
+    asides, everything = set(sizes), sum(len(text) for _, _, text in blocks)
+    for n in sorted(n for n, size in sizes.items() if 2 * size > everything):
+        within = [path[numbers.index(n) :] for path, numbers, _ in blocks if n in numbers]
+        headed = any("h1" in path or "main" in path for path in within)
+        if doubtful[n] or headed or not any(
+            asides.isdisjoint(numbers) and len(PUNCTUATION.findall(text)) > 1 for _, numbers, text in blocks
+        ):
+            asides.remove(n)
+    return [block for block in blocks if asides.isdisjoint(block[1])]
+
+
+def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     """The tag paths whose smoothed, fused ratios reach the threshold."""
     totals: dict[tuple[str, ...], list[int]] = {}
     for path, _, text in blocks:
@@ -144,24 +189,24 @@ def content_paths(blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]]) ->
     return {path for path, score in zip(totals, fused, strict=True) if score >= THRESHOLD * fused.max()}
 
 
+def article_of(blocks: list[Block], chosen: set[tuple[str, ...]]) -> int | None:
+    """The number of the element that holds all blocks on the chosen paths and the headline before them."""
+    places = [k for k, (path, _, _) in enumerate(blocks) if path in chosen]
+    headlines = [k for k in range(places[0]) if "h1" in blocks[k][0]]
+    path, numbers, _ = blocks[places[0]]
+    depth = min(sum(a == b for a, b in zip(numbers, blocks[k][1], strict=False)) for k in places + headlines[-1:])
+    while depth and path[depth - 1] in LEAVES:
+        depth -= 1
+    around = [k for k in range(depth) if path[k] in ("article", "main")]
+    return numbers[around[-1] if around else depth - 1] if depth else None
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one to a line; empty for null, empty or text-free pages."""
     blocks = blocks_of(html or "")
     if not blocks:
         return ""
-    chosen = content_paths(blocks)
-    weight: dict[int, int] = {}
-    depth: dict[int, int] = {}
-    everything = 0
-    for path, numbers, text in blocks:
-        if path in chosen:
-            everything += len(text)
-            for k, (name, number) in enumerate(zip(path, numbers, strict=True)):
-                if name not in LEAVES:
-                    weight[number] = weight.get(number, 0) + len(text)
-                    depth[number] = k
-    large = [n for n, w in weight.items() if w >= ARTICLE_SHARE * everything]
-    article = max(large, key=lambda n: depth[n], default=None)
+    article = article_of(blocks, content_paths(blocks))
     return "\n".join(text for _, numbers, text in blocks if article is None or article in numbers)
 
 

@@ -30,6 +30,24 @@ def test_page_text(spark):
     assert sorted(map(tuple, extract_text(pages).collect())) == [(1, "u", want, len(want)), (2, None, "", 0), (3, "v", "", 0)]
 
 
+def test_page_text_is_whole():
+    """Titles, leads and short sections beside the longest part stay, whatever stands around the page."""
+    long = "".join(f"<p>Sentence {k} of a made-up page, which is long, and has commas.</p>" for k in range(20))
+    inner = f"<h1>Title</h1><p>Lead.</p><div class=entry>{long}</div><section><div><p>Short end.</p></div></section>"
+    comments = f"<div id=comments><ol><li>{long.replace('Sentence', 'Comment') * 3}</ol></div>"
+    lines = ["Title", "Lead.", *(f"Sentence {k} of a made-up page, which is long, and has commas." for k in range(20)), "Short end."]
+    for page in (
+        f"<article>{inner}</article>",
+        f"<div>{inner}</div>",
+        f"<div class='content has-sidebar'>{inner}</div>",
+        f"<form action=/>{inner}</form>",
+        f"<form><div class=with-sidebar><div>{inner}</div>{comments}</div></form>",
+    ):
+        assert main_text(f"<body><nav>Menu</nav><div><a href=/>Home</a></div>{page}</body>").split("\n") == lines
+    assert main_text(f"<body><form>{long}</form></body>").split("\n") == lines[2:-1]
+    assert main_text(f"<article><p>A short text, but whole.</p></article>{comments}") == "A short text, but whole."
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame(
         [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow")],
