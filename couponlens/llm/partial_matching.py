@@ -7,6 +7,9 @@ grows with the different bytes seen there. Bytes that a longer context would
 have predicted are excluded below it. As a context's bytes also occur after
 its shorter contexts, what is excluded depends on one longer context alone, so
 all totals are known before any text is scored.
+
+Every task has the whole trie while it is small. A larger one is dealt by
+context, and gives the same scores.
 """
 
 from __future__ import annotations
@@ -16,27 +19,36 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from couponlens.llm.byte_contexts import add_up, codes_of, count_codes, distinct_codes, find, largest_part
+from couponlens.llm.dealt_model import DealtModel, add_total, ending
 from couponlens.llm.storage import stored
 from couponlens.llm.words import slices
 
 ORDER = 4
-#: Leaves of the trie, the most frequent ones: a bound on the model's size, not on the text counted for it.
+#: Leaves of a trie that every task has; of a larger one, every task has the scores of so many frequent leaves.
 MOST_LEAVES = 2_000_000
 SYMBOLS = 256
 
 
 class ContextTrie:
-    """Counts of every context length, from the counts of the longest."""
+    """Counts of every context length, from the counts of the longest.
+
+    Where these are only a part of all, ``pairs`` has the codes and counts of
+    two bytes over all of them, for the contexts of no byte and of one.
+    """
 
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, order: int = ORDER):
+    def __init__(
+        self, codes: np.ndarray, counts: np.ndarray, order: int = ORDER, pairs: tuple[np.ndarray, np.ndarray] | None = None
+    ):
         self.order = order
         self.codes, self.counts, self.contexts, self.totals, self.kinds = [], [], [], [], []
         for k in range(order + 1):
             mask = np.uint64((1 << 8 * (k + 1)) - 1)
-            level, n = add_up(codes & mask, counts) if len(codes) else (codes, counts)
+            longest, n = pairs if pairs and k < 2 else (codes, counts)
+            level, n = add_up(longest & mask, n) if len(longest) else (longest, n)
             contexts, begins = np.unique(level >> np.uint64(8), return_index=True)
             self.codes.append(level)
             self.counts.append(n)
@@ -48,11 +60,11 @@ class ContextTrie:
         for k in range(1, order + 1):
             shorter = np.uint64((1 << 8 * k) - 1)
             place, _ = find(self.contexts[k], self.codes[k] >> np.uint64(8))
-            excluded = self.counts[k - 1][find(self.codes[k - 1], self.codes[k] & shorter)[0]] if len(codes) else counts
+            excluded = self.counts[k - 1][find(self.codes[k - 1], self.codes[k] & shorter)[0]] if len(self.codes[k]) else counts
             parent, _ = find(self.contexts[k - 1], self.contexts[k] & (shorter >> np.uint64(8)))
             used = np.bincount(place, excluded, len(self.contexts[k])).astype(np.int64)
-            self.left_total.append(self.totals[k - 1][parent] - used if len(codes) else counts)
-            self.left_kinds.append(self.kinds[k - 1][parent] - self.kinds[k] if len(codes) else counts)
+            self.left_total.append(self.totals[k - 1][parent] - used if len(self.codes[k]) else counts)
+            self.left_kinds.append(self.kinds[k - 1][parent] - self.kinds[k] if len(self.codes[k]) else counts)
 
     def log10(self, codes: np.ndarray) -> np.ndarray:
         """The log10 probability of each code's last byte after the bytes before it."""
@@ -81,17 +93,31 @@ class ContextTrie:
         return score
 
 
-def train(docs: DataFrame, order: int = ORDER, most_leaves: int = MOST_LEAVES) -> ContextTrie:
-    """A model of the column ``text``. All of it is counted; the model keeps the most frequent contexts."""
-    kept = largest_part(stored(count_codes(docs, order + 1), "byte-contexts"), most_leaves).toArrow()
-    return ContextTrie(kept["code"].to_numpy().view(np.uint64), kept["n"].to_numpy(), order)
+def train(docs: DataFrame, order: int = ORDER, most_leaves: int = MOST_LEAVES) -> ContextTrie | DealtModel:
+    """A model of all of the column ``text``."""
+    counted = stored(count_codes(docs, order + 1), "byte-contexts")
+    if order < 2 or counted.count() <= most_leaves:
+        return ContextTrie(*_arrays(counted.toArrow()), order)
+    pairs = _arrays(counted.groupBy(ending(F.col("code")).alias("code")).agg(F.sum("n").alias("n")).toArrow())
+
+    def score(known: pa.Table, codes: np.ndarray) -> np.ndarray:
+        return ContextTrie(*_arrays(known), order, pairs).log10(codes)
+
+    tables = counted.withColumn("ending", ending(F.shiftright("code", 8)))
+    return DealtModel(tables, largest_part(counted, most_leaves), score, order + 1)
+
+
+def _arrays(counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return counted["code"].to_numpy().view(np.uint64), counted["n"].to_numpy()
 
 
-def add_score(docs: DataFrame, model: ContextTrie, text: str = "text", name: str = "score") -> DataFrame:
+def add_score(docs: DataFrame, model: ContextTrie | DealtModel, text: str = "text", name: str = "score") -> DataFrame:
     """Add the log10 probability of each text, its end included; a null text counts as empty.
 
     Divided by ``-log10(2)`` it is the text's code length in bits.
     """
+    if isinstance(model, DealtModel):
+        return add_total(docs, model, text, name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = StructType([*docs.schema, StructField(name, DoubleType())])
 

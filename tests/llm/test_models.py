@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from couponlens.llm import word_frequencies
+from couponlens.llm import dealt_model, word_frequencies
 from couponlens.llm.byte_contexts import codes_of
 from couponlens.llm.key_filter import rows_maybe_in
 from couponlens.llm.partial_matching import add_score, train
@@ -53,6 +53,21 @@ def test_partial_matching(spark):
         assert row.score == pytest.approx(plain_matching(training, texts[row.doc_id], 3))
 
 
+@pytest.mark.parametrize("most_leaves", [0, 60])
+def test_partial_matching_keeps_rare_contexts(spark, monkeypatch, most_leaves):
+    """A model too large for every task scores as the whole one does, rare scripts too."""
+    monkeypatch.setattr(dealt_model, "PART_CODES", 100)
+    rng = random.Random(2)
+    training = ["".join(rng.choices("abcé ", k=rng.randint(0, 40))) for _ in range(30)] + [None, "жук"]
+    texts = [*training[:4], "жук", "кжу", "zz a", "中ab\x00", None, ""]
+    model = train(spark.createDataFrame([(t,) for t in training], "text string"), order=3, most_leaves=most_leaves)
+    scored = add_score(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), model).collect()
+    assert sorted(row.doc_id for row in scored) == [*range(len(texts))]
+    for row in scored:
+        assert row.text == texts[row.doc_id]
+        assert row.score == pytest.approx(plain_matching(training, texts[row.doc_id], 3))
+
+
 def test_word_score(spark, monkeypatch):
     monkeypatch.setattr(word_frequencies, "MOST_SHARED", 3)
     texts = ["a b A c", "b b", "", None, "q r s t a", "zz", "a b A c"]
