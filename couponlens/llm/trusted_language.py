@@ -4,7 +4,8 @@ The model has interpolated modified Kneser-Ney estimates of byte n-grams. Its
 tables are built by joins that Spark deals by n-gram: counts, the discounts of
 each order, and the probabilities of an order from those of the order below. A
 document is rejected when its perplexity lies outside what trusted documents
-of its language have, with some tolerance.
+of its language have, with some tolerance. Every task has the whole model while
+it is small. A larger one stays dealt by context, and gives the same perplexities.
 """
 
 from __future__ import annotations
@@ -17,12 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponlens.llm.byte_contexts import codes_of, count_codes, distinct_codes, find, largest_part
+from couponlens.llm.dealt_model import DealtModel, add_total, ending
 from couponlens.llm.key_filter import rows_maybe_in
 from couponlens.llm.storage import stored
 from couponlens.llm.words import slices
 
 LENGTH = 5
-#: N-grams that the model keeps, the most frequent ones.
+#: N-grams of a model that every task has; of a larger one, every task has the scores of so many frequent n-grams.
 MOST_NGRAMS = 2_000_000
 SYMBOLS = 256
 
@@ -112,15 +114,33 @@ class LanguageModel:
         return score
 
 
-def train(trusted: DataFrame, length: int = LENGTH, most_ngrams: int = MOST_NGRAMS) -> LanguageModel:
-    """A model of the column ``text``. All of it is counted; the model keeps the most frequent n-grams."""
-    counted = stored(largest_part(stored(count_codes(trusted, length), "ngram-counts"), most_ngrams), "ngram-counts")
+def train(trusted: DataFrame, length: int = LENGTH, most_ngrams: int = MOST_NGRAMS) -> LanguageModel | DealtModel:
+    """A model of all of the column ``text``."""
+    counted = stored(count_codes(trusted, length), "ngram-counts")
     ngrams, contexts = estimate(counted, length)
-    return LanguageModel(ngrams.toArrow(), contexts.toArrow(), length)
+    if length < 3 or counted.count() <= most_ngrams:
+        return LanguageModel(ngrams.toArrow(), contexts.toArrow(), length)
+    short = F.col("length") < 3
+    short_ngrams, short_contexts = ngrams.where(short).toArrow(), contexts.where(short).toArrow()
 
+    def score(known: pa.Table, codes: np.ndarray) -> np.ndarray:
+        own = [
+            known.filter(pa.compute.is_valid(known[value])).select(short_rows.schema.names).cast(short_rows.schema)
+            for value, short_rows in (("p", short_ngrams), ("weight", short_contexts))
+        ]
+        return LanguageModel(pa.concat_tables([short_ngrams, own[0]]), pa.concat_tables([short_contexts, own[1]]), length).log(codes)
 
-def add_perplexity(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    tables = ngrams.where(~short).withColumn("ending", ending(F.shiftright("code", 8)))
+    tables = tables.unionByName(contexts.where(~short).withColumn("ending", ending(F.col("code"))), allowMissingColumns=True)
+    return DealtModel(stored(tables, "model"), largest_part(counted, most_ngrams), score, length)
+
+
+def add_perplexity(docs: DataFrame, model: LanguageModel | DealtModel) -> DataFrame:
     """Replace the column ``text`` by ``perplexity`` per byte, the text's end included."""
+    if isinstance(model, DealtModel):
+        sized = docs.withColumn("n_codes", F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+        total = add_total(sized, model, "text", "total", keep_text=False)
+        return total.withColumn("perplexity", F.exp(-F.col("total") / F.col("n_codes"))).drop("total", "n_codes")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     kept = [c for c in docs.columns if c != "text"]
     schema = docs.withColumn("perplexity", F.lit(0.0)).drop("text").schema

@@ -14,7 +14,7 @@ from couponlens.llm import dealt_model, word_frequencies
 from couponlens.llm.byte_contexts import codes_of
 from couponlens.llm.key_filter import rows_maybe_in
 from couponlens.llm.partial_matching import add_score, train
-from couponlens.llm.trusted_language import classify
+from couponlens.llm.trusted_language import add_perplexity, classify
 from couponlens.llm.trusted_language import train as train_trusted
 from tests.llm.brute import words
 
@@ -88,6 +88,21 @@ def test_trusted_model_sums_to_one(spark):
         assert np.exp(model.log(codes)).sum() == pytest.approx(1)
 
 
+def test_large_trusted_model_is_whole(spark, monkeypatch):
+    """A model too large for every task gives the perplexities of the whole one."""
+    monkeypatch.setattr(dealt_model, "PART_CODES", 100)
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdeé ", [9, 5, 3, 2, 1, 1, 6], k=rng.randint(0, 60))) for _ in range(40)] + ["жук", "", None]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    whole, *dealt = (
+        {r.doc_id: r.perplexity for r in add_perplexity(docs, train_trusted(docs.where("doc_id % 3 > 0"), 4, most)).collect()}
+        for most in (10**6, 50, 0)
+    )
+    assert len(whole) == len(texts)
+    for perplexities in dealt:
+        assert perplexities == pytest.approx(whole)
+
+
 def test_classifier_holds_out(spark, sf001):
     """Of labelled documents that the model did not see, it keeps the good ones and finds most of the bad."""
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
