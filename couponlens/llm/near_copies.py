@@ -10,8 +10,9 @@ of those either has. Sets hold 64-bit hashes, whose order is the global order.
    shared: similar sets share a member, so they meet. A group is joined by a
    prefix tree of its sets.
 3. A group larger than a block is dealt over several, each with a few common
-   bridge sets. What the blocks leave unconnected is then compared with every
-   block, so the result is whole while no task holds more than about a block.
+   bridge sets. What the blocks leave unconnected is dealt over blocks too, and
+   each of these is compared with every block, so the result is whole while no
+   task holds more than about two blocks.
 
 Documents with equal sets count as one until the end, and links only connect:
 a group of copies never gives all its pairs.
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from couponlens.llm.components import connected_components
@@ -200,18 +201,33 @@ def _links(sets: DataFrame, groups: DataFrame, percent: int, block_sets: int) ->
     large = dealt.where("blocks > 1")
     if large.isEmpty():
         return links
-    # What is not connected with most of its group yet is compared with every block.
+    # What is not connected with most of its group yet is compared with every block, about a block of it in each turn.
     labels = connected_components(links).withColumnsRenamed({"node": "name", "component": "label"})
     labelled = stored(large.join(labels, "name", "left").withColumn("label", F.coalesce("label", "name")), "labelled")
     main = (
         labelled.groupBy("pivot", "label")
         .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("pivot")
-        .agg(F.max_by("label", F.struct("n", "label")).alias("main"))
+        .agg(
+            F.max_by("label", F.struct("n", "label")).alias("main"),
+            F.ceil((F.sum("n") - F.max("n")) / block_sets).cast("int").alias("turns"),
+        )
+        .where("turns > 0")
     )
     query = F.col("label") != F.col("main")
-    again = labelled.join(main, "pivot").withColumn("query", query)
-    again = again.withColumn("block", F.explode(F.when(F.col("query"), everywhere).otherwise(own)))
+    turn = F.when(query, F.pmod(F.hash("name"), F.col("turns"))).otherwise(F.col("turns"))
+    again = labelled.join(main, "pivot").withColumn("turn", turn)
+
+    def task(turn: Column, block: Column, asks: bool) -> Column:
+        number = turn.cast("long") * F.col("blocks") + block
+        return F.struct(number.alias("block"), F.lit(asks).alias("query"))
+
+    # A set asks every block in its own turn, and is asked in its own block in the turns before.
+    asking = F.when(query, F.transform(everywhere, lambda block: task(F.col("turn"), block, True))).otherwise(F.array())
+    before = F.filter(F.sequence(F.lit(0), F.col("turns") - 1), lambda k: k < F.col("turn"))
+    asked = F.transform(before, lambda k: task(k, own[0], False))
+    again = again.withColumn("task", F.explode(F.concat(asking, asked)))
+    again = again.select("pivot", "name", "part", "label", "task.*")
     return links.union(_join_groups(_with_members(again, sets), percent))
 
 
