@@ -108,6 +108,12 @@ def fit(samples: DataFrame, settings: ModelSettings = ModelSettings()) -> Pipeli
     return Pipeline(stages=stages).fit(samples)
 
 
+def fit_numeric(samples: DataFrame, columns: list[str], settings: ModelSettings = ModelSettings()) -> PipelineModel:
+    """The same regression over numeric ``columns`` alone, without hashed ids."""
+    assembler = VectorAssembler(inputCols=columns, outputCol="features")
+    return Pipeline(stages=[assembler, _regression(settings)]).fit(samples)
+
+
 def hashed_width(model: PipelineModel) -> int:
     """Number of hashed slots in front of the numeric features in the model's vectors."""
     for stage in model.stages:

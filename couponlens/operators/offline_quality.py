@@ -38,7 +38,7 @@ def _invalid_rules(v: F.Column) -> dict[str, F.Column]:
 
 
 def quality_profile(raw: DataFrame, scanned: DataFrame) -> DataFrame:
-    """One row per column: rows, missing, invalid and distinct present values.
+    """One row per column, also of an empty log: rows, missing, invalid and distinct present values.
 
     ``scanned`` holds the columns after the missing rule. The seven columns
     are unpivoted into ``(column_name, value, invalid)`` rows, so the distinct
@@ -53,17 +53,16 @@ def quality_profile(raw: DataFrame, scanned: DataFrame) -> DataFrame:
     per_value = long.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n"), F.count_if("invalid").alias("n_invalid")
     )
-    return per_value.groupBy("column_name").agg(
+    found = per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing"),
         F.sum("n_invalid").alias("invalid"),
         F.count_if(F.col("value").isNotNull()).alias("distinct_values"),
-    ).select(
-        "column_name",
-        F.col("rows").cast("bigint"),
-        F.col("missing").cast("bigint"),
-        F.col("invalid").cast("bigint"),
-        "distinct_values",
+    )
+    names = scanned.sparkSession.createDataFrame([(c,) for c in OFFLINE_COLUMNS], "column_name string")
+    measures = ["rows", "missing", "invalid", "distinct_values"]
+    return names.join(found, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in measures]
     )
 
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from couponlens.operators import features, model
+from couponlens.functions.rules import compact_date
+from couponlens.operators import features, history, model
 from couponlens.operators.model import ModelSettings
 from couponlens.plans.inputs import offline, scoring
 from couponlens.sources import sinks
@@ -14,6 +17,9 @@ from couponlens.sources.workspace import new_output_dir
 
 SWEEP_SLOTS = [1 << 12, 1 << 14, 1 << 16, 1 << 18]
 SWEEP_REGS = [0.0001, 0.001, 0.01, 0.1, 1.0]
+#: The month that tests the models, and the last receipt day whose 15 days to use a coupon end before it.
+TEST_MONTH = (dt.date(2016, 6, 1), dt.date(2016, 6, 30))
+LAST_TRAINING_DAY = dt.date(2016, 5, 16)
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,6 +196,31 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5) -> D
     return _frame(spark, rows, [("fold", IntegerType()), ("n_valid", LongType()), ("auc", DoubleType())])
 
 
+def redemption_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether past behaviour predicts the redemptions of June better than hashed ids: AUC of both models.
+
+    Both train on receipts whose outcome was known before June.
+    """
+    past = offline(spark, data_dir)
+    samples = history.add_use_rates(history.add_history(features.training_samples(past), past))
+    received = compact_date("Date_received")
+    train = model.persisted(samples.where(received <= F.lit(LAST_TRAINING_DAY)))
+    test = model.persisted(samples.where(received.between(*map(F.lit, TEST_MONTH))))
+    known = [*features.NUMERIC_FEATURES, *history.HISTORY_COUNTS, *history.HISTORY_RATES]
+    fits = {"ids": lambda: model.fit(train), "history": lambda: model.fit_numeric(train, known)}
+    n_train, n_test = train.count(), test.count()
+
+    def run(name: str) -> tuple:
+        return (name, n_train, n_test, model.roc_auc(fits[name]().transform(test)))
+
+    rows = model.fit_many(list(fits), run)
+    train.unpersist()
+    test.unpersist()
+    return _frame(
+        spark, rows, [("model", StringType()), ("n_train", LongType()), ("n_test", LongType()), ("auc", DoubleType())]
+    )
+
+
 def numeric_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted weights of the seven numeric features, raw and scaled by each feature's deviation.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from couponlens.functions.rules import compact_date, discount_terms, distance_value, missing_to_null
 from couponlens.functions.text import python_float_text
-from couponlens.operators import channels, features, offline_quality, receipts, sketches, timing
+from couponlens.operators import channels, drift, features, history, offline_quality, receipts, sketches, stores, timing
 from couponlens.plans.inputs import offline, offline_raw, online_scan, scoring, scoring_raw
 from couponlens.plans.online_jobs import merchant_consumption_counts
 from couponlens.sources import sinks
@@ -183,6 +183,32 @@ def scoring_cold_start(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redemption_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per coupon receipt of both logs, the earlier receipts and uses of its customer, store and coupon."""
+    past = offline(spark, data_dir)
+    kept = ["User_id", "Merchant_id", "Coupon_id", "Date_received"]
+    training = features.training_samples(past).select(F.lit("offline").alias("log"), *kept)
+    to_score = features.scoring_features(scoring(spark, data_dir)).select(F.lit("scoring").alias("log"), *kept)
+    return history.add_history(training.unionByName(to_score), past)
+
+
+def scoring_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per numeric feature, how the July receipts differ from the training samples."""
+    return drift.feature_drift(
+        features.training_samples(offline(spark, data_dir)), features.scoring_features(scoring(spark, data_dir))
+    )
+
+
+def store_retention_by_first_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers won with a coupon come back in later months as often as the others."""
+    return stores.retention_by_first_purchase(stores.purchases(offline(spark, data_dir)))
+
+
+def store_shared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each store, the three stores whose customers overlap most with its own."""
+    return stores.closest_stores(stores.purchases(offline(spark, data_dir)))
+
+
 def offline_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed offline table divided by receipt month; rows with a present but unparseable date quarantined.
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +31,17 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+@contextmanager
+def passing_dir(spark: SparkSession, job: str) -> Iterator[str]:
+    """A fresh folder for rows that are needed only inside the ``with`` block; it is removed at its end."""
+    path = new_output_dir(spark, job)
+    try:
+        yield path
+    finally:
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``).
 

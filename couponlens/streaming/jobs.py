@@ -23,7 +23,7 @@ from couponlens.operators.model import predictions
 from couponlens.sources.offline import scoring_scan
 from couponlens.sources.online import is_redemption, positional_scan, with_merchant_id
 from couponlens.sources.sinks import ensure_database
-from couponlens.sources.workspace import ensure_checkpoint_dir
+from couponlens.sources.workspace import passing_dir
 from couponlens.streaming import sinks
 
 CONSUMPTION_TABLE = "couponlens.online_consumption_table"
@@ -61,6 +61,29 @@ def read_coupon_usage_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return sinks.latest_per_key(spark, out_dir, ["coupon"])
 
 
+def weekly_coupon_counts(lines: DataFrame) -> DataFrame:
+    """Running redemptions per coupon, week of use and week the line arrived; weeks are given as their Monday."""
+    scanned = positional_scan(lines, extra=True).where(is_redemption())
+    use_week = F.trunc(compact_date("use_date"), "week").alias("use_week")
+    arrival_week = F.trunc(oq.utc_day("file_time"), "week").alias("arrival_week")
+    return scanned.groupBy("coupon", use_week, arrival_week).agg(F.count(F.lit(1)).alias("uses"))
+
+
+def start_coupon_usage_by_arrival_week(
+    lines: DataFrame, out_dir: str, checkpoint_dir: str, trigger: dict | None = None, snapshot_every: int = SNAPSHOT_EVERY
+) -> StreamingQuery:
+    """Show how much late lines add to past weeks: counts by week of use, kept apart by week of arrival."""
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_upsert_batch(batch, out_dir, batch_id, ["coupon", "use_week", "arrival_week"], snapshot_every)
+
+    return _start(weekly_coupon_counts(lines), "coupon_usage_by_arrival_week", checkpoint_dir, trigger, batch_fn=upsert)
+
+
+def read_coupon_usage_by_arrival_week(spark: SparkSession, out_dir: str) -> DataFrame:
+    return sinks.latest_per_key(spark, out_dir, ["coupon", "use_week", "arrival_week"])
+
+
 def daily_redemption_counts(lines: DataFrame) -> DataFrame:
     """Running redemptions per use day (dated lines only), and those of coupon ``fixed``."""
     dated = positional_scan(lines).where(is_redemption()).withColumn("day", compact_date("use_date"))
@@ -160,10 +183,9 @@ def upsert_merchants(
     """Replace the rows of changed merchants with their new totals and insert new merchants.
 
     Only the partitions (buckets) holding a changed merchant are rewritten,
-    with a dynamic partition overwrite. Their new content is checkpointed
-    first, so the write does not read the files it replaces.
+    with a dynamic partition overwrite. Their new content is first written
+    elsewhere, so the write does not read the files it replaces.
     """
-    ensure_checkpoint_dir(spark)
     changed = changed.persist()
     new_rows = _bucketed(changed, buckets)
     touched = new_rows.select("bucket").distinct()
@@ -172,8 +194,10 @@ def upsert_merchants(
         .join(touched, "bucket", "left_semi")
         .join(new_rows.select("Merchant_id"), "Merchant_id", "left_anti")
     )
-    merged = kept.select(*new_rows.columns).unionByName(new_rows).checkpoint(eager=True)
-    merged.write.insertInto(table, overwrite=True)
+    merged = kept.select(*new_rows.columns).unionByName(new_rows)
+    with passing_dir(spark, "merchant-upsert") as path:
+        merged.write.parquet(path)
+        spark.read.schema(merged.schema).parquet(path).write.insertInto(table, overwrite=True)
     changed.unpersist()
 
 

@@ -136,3 +136,10 @@ def test_sweeps_and_folds(spark, sf0001):
     folds = model_jobs.cross_validated_auc(spark, sf0001, folds=3).collect()
     assert [r.fold for r in folds] == [1, 2, 3] and sum(r.n_valid for r in folds) == n
     assert all(0 <= r.auc <= 1 for r in [*widths, *penalties, *folds])
+
+
+def test_history_predicts_june(spark, sf001):
+    found = {r["model"]: r for r in model_jobs.redemption_history_model(spark, sf001).collect()}
+    assert set(found) == {"ids", "history"}
+    assert found["ids"][1:3] == found["history"][1:3] and found["ids"]["n_test"] >= 1000
+    assert found["ids"]["auc"] >= 0.58 and found["history"]["auc"] >= 0.65

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import os
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from couponlens.operators import model
 from couponlens.plans import inputs
 from couponlens.sources.offline import offline_scan
-from couponlens.sources.raw_logs import read_offline_csv, read_online_log_files
+from couponlens.sources.raw_logs import read_offline_csv, read_online_log_files, read_record_logs
 
 
 def test_offline_csv_round_trip(spark, sf0001, tmp_dir):
@@ -31,6 +32,39 @@ def test_offline_csv_round_trip(spark, sf0001, tmp_dir):
     assert sorted(map(tuple, from_csv.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
+def test_csv_fields_come_back_exactly(spark, tmp_dir):
+    # Made-up values with every character that CSV has to protect.
+    odd = ['a,"b"', '"quoted"', "two\nlines", "a\rb", "end\r\nnext", " spaces ", "\ttab", "back\\slash", "it's", "0045", "#1", "中"]
+    columns = ["User_id", "Merchant_id", "Coupon_id", "Discount_rate", "Distance", "Date_received"]
+    rows = [(value, "1", odd[-1 - k], value, "null", "20160101") for k, value in enumerate(odd)]
+    with gzip.open(f"{tmp_dir}/scoring.csv.gz", "wt", encoding="utf-8", newline="") as fh:
+        csv.writer(fh, lineterminator="\n").writerows([columns, *rows])
+    with open(f"{tmp_dir}/offline.csv", "w", encoding="utf-8", newline="") as fh:
+        csv.writer(fh, lineterminator="\n").writerows([[*columns, "Date"], *[[*row, "20160105"] for row in rows]])
+    got = read_record_logs(spark, f"{tmp_dir}/offline.csv", f"{tmp_dir}/scoring.csv.gz")
+    assert got.columns == ["log", *columns, "Date"]
+    present = [(*row[:4], None, row[5]) for row in rows]
+    want = [("offline", *row, "20160105") for row in present] + [("scoring", *row, None) for row in present]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_only_a_newline_ends_a_line(spark, tmp_dir):
+    # Made-up lines with other characters that end lines elsewhere.
+    lines = ["a\rb", "c\r", "", "\x0bd\x0c", "e\u2028f\x85", " last "] * 50
+    for name, opener in (("a.csv", open), ("b.csv.gz", gzip.open)):
+        with opener(f"{tmp_dir}/{name}", "wt", encoding="utf-8", newline="") as fh:
+            fh.write("".join(line + "\n" for line in lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        rows = read_online_log_files(spark, tmp_dir).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name in ("a.csv", "b.csv.gz"):
+        found = sorted((r["line_no"], r["line"]) for r in rows if r["file_name"].endswith(name))
+        assert found == [*enumerate(lines, 1)]
+
+
 def test_online_text_files_numbered(spark, tmp_dir):
     # Made-up log files, one gzip and one plain, with a repeated header and a short line.
     files = {
