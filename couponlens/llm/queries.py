@@ -15,10 +15,12 @@ from couponlens.llm import (
     byte_pairs,
     exact_copies,
     fertility,
+    importance,
     mixing,
     near_copies,
     page_text,
     partial_matching,
+    prefix_forest,
     repeated_passages,
     trusted_language,
     url_rules,
@@ -109,3 +111,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words or more that an earlier one has."""
     cleaned = repeated_passages.remove_repeated_passages(load_table(spark, data_dir, "documents"), digest=True)
     return cleaned.withColumnRenamed("kept_text", "kept_sha256")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn towards the words of the benchmark texts."""
+    return importance.resample(load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return prefix_forest.nearest(load_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
