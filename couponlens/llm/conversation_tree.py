@@ -24,6 +24,8 @@ from couponlens.llm.words import mix
 
 #: Turns in a shard, on average.
 SHARD_TURNS = 500_000
+#: Ids that differ only in so many lowest bits are joined together.
+RUN_BITS = 12
 ROOT = bytes(16)
 NO_ENDS = sha256(b"").hexdigest()
 
@@ -134,31 +136,28 @@ def sum_subtrees(rows: pa.Table) -> pa.Table:
 def digest_ends(ends: DataFrame) -> DataFrame:
     """SHA-256 of the ids of the conversations that end at each node, in order and joined by commas: node, ends_sha256.
 
-    The ids pass through in order, so a node where very many end takes no memory.
+    Ids are first joined in runs of close ones, in parallel. The runs then pass
+    through in order, so a node where very many end takes no memory.
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         node, state = None, None
         for batch in batches:
-            nodes, ids = batch["node"].to_pylist(), batch["conv_id"].to_pylist()
-            done, start = [], 0
-            while start < len(nodes):
-                end = start + 1
-                while end < len(nodes) and nodes[end] == nodes[start]:
-                    end += 1
-                text = ",".join(map(str, ids[start:end]))
-                if nodes[start] == node:
-                    state.update(f",{text}".encode())
-                else:
-                    if node is not None:
-                        done.append((node, state.hexdigest()))
-                    node, state = nodes[start], sha256(text.encode())
-                start = end
+            done = []
+            for ending, ids in zip(batch["node"].to_pylist(), batch["ids"].to_pylist(), strict=True):
+                if ending == node:
+                    state.update(f",{ids}".encode())
+                    continue
+                if node is not None:
+                    done.append((node, state.hexdigest()))
+                node, state = ending, sha256(ids.encode())
             yield _named(done)
         if node is not None:
             yield _named([(node, state.hexdigest())])
 
-    ordered = ends.select("node", "conv_id").repartition("node").sortWithinPartitions("node", "conv_id")
+    ids = F.array_join(F.transform(F.sort_array(F.collect_list("conv_id")), lambda c: c.cast("string")), ",")
+    joined = ends.groupBy("node", F.shiftright("conv_id", RUN_BITS).alias("run")).agg(ids.alias("ids"))
+    ordered = joined.repartition("node").sortWithinPartitions("node", "run")
     return ordered.mapInArrow(digest, "node binary, ends_sha256 string")
 
 

@@ -25,7 +25,7 @@ from couponlens.operators.ranking import top_k_per_group
 TREES = 16
 BITS = 32
 #: Chance that a neighbour as near as the last one returned shares too short a prefix in every tree.
-MOST_MISSED = 0.05
+MOST_MISSED = 0.02
 #: Numbers in the vectors of a shard or of a block of queries, on average.
 SHARD_VALUES = 1 << 20
 
