@@ -15,7 +15,6 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from couponlens.llm.words import IS_SPACE, Memo, placed_values, slices, span_array, text_buffer
+from couponlens.llm.words import IS_SPACE, Memo, held, placed_values, slices, span_array, text_buffer
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -142,12 +141,6 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begin)
 
 
-@lru_cache(maxsize=4)
-def load(path: str) -> BytePairs:
-    """The encoder of a rank file, made once in each Python worker."""
-    return BytePairs(path)
-
-
 def character_starts(texts: pa.Array, first: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Byte positions in each text as character positions; a byte within a character counts as that character."""
     data, offsets = text_buffer(texts)
@@ -158,29 +151,40 @@ def character_starts(texts: pa.Array, first: np.ndarray, at: np.ndarray) -> np.n
 
 
 def encode_texts(
-    docs: DataFrame, ranks: str, doc_id: str = "doc_id", text: str = "text", offsets: bool = False, packed: bool = False
+    docs: DataFrame,
+    ranks: str,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    offsets: bool = False,
+    packed: bool = False,
+    decoded: bool = False,
 ) -> DataFrame:
     """Token ids of whole texts, without special tokens: doc_id, ids, one row per input row.
 
     With ``offsets``, ``starts`` has the character of the text in which each
     token begins. With ``packed``, ids are one binary value of little-endian
-    unsigned 32-bit integers instead of an array. Null and empty texts have no
-    ids. Other columns of ``docs`` are not read.
+    unsigned 32-bit integers instead of an array. With ``decoded``, a column of
+    that name has the bytes that the ids stand for, as ``decode_ids`` gives them.
+    Null and empty texts have no ids, and an empty table gives an empty result.
+    Other columns of ``docs`` are not read.
     """
-    kind = "binary" if packed else "array<int>"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                ids, first, at = load(ranks).encode(part["text"])
+                pairs = held(BytePairs, ranks)
+                ids, first, at = pairs.encode(part["text"])
                 columns = {"doc_id": part["doc_id"], "ids": runs(ids, first, packed)}
                 if offsets:
                     columns["starts"] = runs(character_starts(part["text"], first, at), first, False)
+                if decoded:
+                    columns["decoded"] = pairs.decode(ids, first).cast(pa.binary())
                 yield pa.RecordBatch.from_pydict(columns)
+        held(BytePairs, ranks).known.clear()
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids {kind}" + ", starts array<int>" * offsets
-    return rows.mapInArrow(encode, schema)
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids {'binary' if packed else 'array<int>'}"
+    return rows.mapInArrow(encode, schema + ", starts array<int>" * offsets + ", decoded binary" * decoded)
 
 
 def decode_ids(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
@@ -202,7 +206,7 @@ def decode_ids(encoded: DataFrame, ranks: str, ids: str = "ids") -> DataFrame:
             else:
                 values = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
                 first = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(column).fill_null(0).to_numpy())])
-            decoded = load(ranks).decode(values, first)
+            decoded = held(BytePairs, ranks).decode(values, first)
             if column.null_count:
                 decoded = pa.compute.if_else(column.is_valid(), decoded, pa.scalar(None, decoded.type))
             yield pa.RecordBatch.from_arrays([*batch.columns, decoded.cast(pa.binary())], [*batch.schema.names, "decoded"])

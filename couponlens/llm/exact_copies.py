@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from couponlens.llm.storage import stored
+from couponlens.llm.storage import stored, unused
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 BUCKET_ENTRIES = 1 << 16
@@ -57,8 +57,8 @@ def directory_depth(entries: DataFrame, capacity: int) -> int:
 
 def build_index(
     rows: DataFrame, hashed: Callable[..., Column] = F.xxhash64, capacity: int = BUCKET_ENTRIES
-) -> DataFrame:
-    """One entry per distinct text of ``rows`` (``doc_id``, ``text`` normalised).
+) -> tuple[DataFrame, int]:
+    """One entry per distinct text of ``rows`` (``doc_id``, ``text`` normalised), and the directory's depth.
 
     Columns: bucket, key (hash), chain (place among the texts with that hash),
     text_sha256, keep_id (smallest id), group_size.
@@ -72,10 +72,8 @@ def build_index(
     depth = directory_depth(entries, capacity)
     collisions = Window.partitionBy("bucket", "key").orderBy("text_sha256")
     owned = entries.withColumn("bucket", bucket_of(F.col("key"), depth)).repartition("bucket")
-    return stored(
-        owned.withColumn("chain", F.row_number().over(collisions)).sortWithinPartitions("bucket", "key", "chain"),
-        "text-index",
-    )
+    index = owned.withColumn("chain", F.row_number().over(collisions)).sortWithinPartitions("bucket", "key", "chain")
+    return stored(index, "text-index"), depth
 
 
 def exact_copies(
@@ -95,9 +93,10 @@ def exact_copies(
     result.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("text"))
-    index = build_index(rows, hashed, capacity).select("key", "text_sha256", "keep_id", "group_size")
+    index, depth = build_index(rows, hashed, capacity)
     probes = rows.select("doc_id", hashed("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
-    found = probes.join(index, ["key", "text_sha256"])
+    # The directory leads to a bucket, the hash to a chain in it, and the digest to the entry on the chain.
+    found = probes.withColumn("bucket", bucket_of(F.col("key"), depth)).join(index, ["bucket", "key", "text_sha256"])
     stays = found.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))
     repeats = Window.partitionBy("text_sha256").orderBy("doc_id")
     first = stays.withColumn("kept", F.row_number().over(repeats) == 1)
@@ -107,7 +106,8 @@ def exact_copies(
 
 def without_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``exact_copies`` keeps, with all their columns."""
-    kept = exact_copies(docs, doc_id, text).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
-    marked = docs.withColumn("_text", F.sha2(normalised(F.col(text)), 256))
-    rows = marked.join(kept, F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_sha")), "left_semi")
-    return rows.dropDuplicates([doc_id, "_text"]).select(*docs.columns)
+    id_, sha, own = (unused(name, docs) for name in ("kept_id", "kept_sha", "text_sha"))
+    kept = exact_copies(docs, doc_id, text).where("kept").select(F.col("doc_id").alias(id_), F.col("text_sha256").alias(sha))
+    marked = docs.withColumn(own, F.sha2(normalised(F.col(text)), 256))
+    rows = marked.join(kept, F.col(doc_id).eqNullSafe(F.col(id_)) & (F.col(own) == F.col(sha)), "left_semi")
+    return rows.dropDuplicates([doc_id, own]).select(*docs.columns)

@@ -49,22 +49,40 @@ class Words:
 
 
 class Memo:
-    """Remembers what a function gives for distinct byte strings, up to a number of them."""
+    """Remembers what a function gives for distinct byte strings, up to a number of bytes in all."""
 
-    def __init__(self, learn: Callable[[list[bytes]], Iterable[tuple[bytes, bytes]]], size: int = 300_000):
-        self.learn, self.size, self.known = learn, size, {}
+    #: Bytes that a remembered pair takes beside its own.
+    OVERHEAD = 170
+
+    def __init__(self, learn: Callable[[list[bytes]], Iterable[tuple[bytes, bytes]]], most_bytes: int = 32 << 20):
+        self.learn, self.most_bytes, self.known, self.bytes = learn, most_bytes, {}, 0
 
     def __call__(self, distinct: list[bytes]) -> list[bytes]:
         found = [*map(self.known.get, distinct)]
         if None in found:
-            new = [x for x, y in zip(distinct, found, strict=True) if y is None]
-            if len(self.known) + len(new) > self.size:
-                self.known.clear()
-                new = distinct
-            self.known.update(self.learn(new))
+            if self.bytes > self.most_bytes:
+                self.clear()
+                found = [None] * len(distinct)
+            new = dict(self.learn([x for x, y in zip(distinct, found, strict=True) if y is None]))
+            self.bytes += sum(map(len, new)) + sum(map(len, new.values())) + self.OVERHEAD * len(new)
+            self.known.update(new)
             found = [*map(self.known.get, distinct)]
         return found
 
+    def clear(self) -> None:
+        self.known, self.bytes = {}, 0
+
+
+_held: dict[tuple, object] = {}
+
+
+def held(make: Callable, *args):
+    """``make(*args)``, kept for the next task of this Python worker until another model takes its place."""
+    if (make, args) not in _held:
+        _held.clear()
+        _held[make, args] = make(*args)
+    return _held[make, args]
+
 
 def placed_values(values: list[bytes], codes: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
     """The packed numbers of each code end to end, and where each code's begin."""
