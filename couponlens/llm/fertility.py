@@ -4,7 +4,7 @@ Prose in a language that the vocabulary knows takes few tokens, spells few
 characters as bytes, and spreads over many tokens. Strings of random
 characters take many tokens; wrongly decoded text needs bytes; word lists,
 loops and shouted filler use few different tokens. A document is rejected when
-a measure leaves the band of its language.
+a measure leaves the band of its language or script.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ import os
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from couponlens.llm.words import (
     Words,
     hash_spans,
     hash_windows,
+    held,
     mix,
     per_text,
     placed_values,
@@ -50,10 +50,35 @@ class Band:
     least_entropy: float
 
 
-#: Alphabetic languages, and the others by default, where one character may be a token or several bytes.
-ALPHABETIC = Band(1.25, 12.0, 0.1, 5.2)
-OTHER = Band(0.3, 12.0, 0.9, 5.2)
-BANDS = dict.fromkeys(("en", "de", "fr", "es", "it", "pt", "nl"), ALPHABETIC)
+#: Languages that the vocabulary was mostly made from.
+BANDS = dict.fromkeys(("en", "de", "fr", "es", "it", "pt", "nl"), Band(1.25, 12.0, 0.1, 5.2))
+#: For texts of other languages, bands by the script that most letters are of. The vocabulary has words
+#: of the first two, single letters of the next ones, and only some characters of the last, the others as bytes.
+SCRIPT_BANDS = {
+    "latin": Band(1.1, 12.0, 0.1, 5.2),
+    "cyrillic": Band(1.2, 12.0, 0.1, 5.2),
+    "greek": Band(0.7, 12.0, 0.15, 3.8),
+    "hebrew": Band(0.7, 12.0, 0.15, 3.6),
+    "arabic": Band(0.8, 12.0, 0.15, 3.8),
+    "other": Band(0.55, 12.0, 0.35, 3.3),
+    "hangul": Band(0.45, 12.0, 0.6, 4.4),
+    "han": Band(0.5, 12.0, 0.7, 5.0),
+}
+# The first UTF-8 bytes of each script's letters.
+SCRIPT_BYTES = {
+    "latin": [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC3, 0xCB)],
+    "greek": range(0xCE, 0xD0),
+    "cyrillic": range(0xD0, 0xD4),
+    "hebrew": [0xD7],
+    "arabic": range(0xD8, 0xDC),
+    "other": [0xD4, 0xD5, 0xD6, *range(0xDC, 0xE2)],
+    "han": range(0xE3, 0xEA),
+    "hangul": range(0xEA, 0xEE),
+}
+SCRIPTS = [*SCRIPT_BANDS]
+SCRIPT_OF = np.full(256, len(SCRIPTS))
+for _script, _bytes in SCRIPT_BYTES.items():
+    SCRIPT_OF[list(_bytes)] = SCRIPTS.index(_script)
 
 #: Tokens from which the entropy counts; with fewer, plain prose may have few different ones.
 ENTROPY_TOKENS = 200
@@ -81,12 +106,6 @@ class Vocabulary:
         return ids, first[words.first]
 
 
-@lru_cache(maxsize=4)
-def load(path: str) -> Vocabulary:
-    """The vocabulary, read once in each Python worker."""
-    return Vocabulary(path)
-
-
 def token_entropy(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Bits of entropy of each text's tokens."""
     sizes = np.diff(first)
@@ -95,7 +114,7 @@ def token_entropy(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
     counts = np.diff(begins, append=len(keys))
     own = keys[begins] >> 32
     share = counts / sizes[own]
-    return np.bincount(own, -share * np.log2(share), len(sizes))
+    return np.bincount(own, -share * np.log2(share), len(sizes)).astype(float)
 
 
 def repeated_words(words: Words, hashes: np.ndarray, size: int = REPEAT_WINDOW) -> np.ndarray:
@@ -131,6 +150,14 @@ def breaks_after(breaks: np.ndarray, at: np.ndarray, end: int) -> np.ndarray:
     return np.append(breaks, end)[np.searchsorted(breaks, at)]
 
 
+def band_of(language: str | None, text: np.ndarray) -> Band:
+    """The band of a listed language, else that of the script most of the text's letters are of."""
+    if language in BANDS:
+        return BANDS[language]
+    letters = np.bincount(SCRIPT_OF[text], minlength=len(SCRIPTS) + 1)[: len(SCRIPTS)]
+    return SCRIPT_BANDS[SCRIPTS[int(letters.argmax())]]
+
+
 def judge(texts: pa.Array, languages: pa.Array, vocabulary: str) -> dict[str, np.ndarray]:
     """The measures and verdicts of one slice of documents."""
     words = split_words(texts)
@@ -141,13 +168,14 @@ def judge(texts: pa.Array, languages: pa.Array, vocabulary: str) -> dict[str, np
     inside[words.ends] -= 1
     word_chars = per_text(characters & (np.cumsum(inside[:-1], dtype=np.int8) > 0), bounds)
     repeats = repeated_words(words, hash_spans(words.data, words.starts, words.ends))
-    tokenizer = load(vocabulary)
+    tokenizer = held(Vocabulary, vocabulary)
     ids, first = tokenizer.tokens(words)
     n_tokens = np.diff(first)
     chars_per_token = word_chars / np.maximum(n_tokens, 1)
     byte_share = per_text(tokenizer.is_byte[ids], first) / np.maximum(n_tokens, 1)
     entropy = token_entropy(ids, first)
-    bands = [BANDS.get(x, OTHER) for x in languages.to_pylist()]
+    spans = zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)
+    bands = [band_of(x, words.data[a:b]) for x, (a, b) in zip(languages.to_pylist(), spans, strict=True)]
     limit = {k: np.array([getattr(b, k) for b in bands]) for k in Band.__dataclass_fields__}
     base_failed = (n_words < LEAST_WORDS) | (repeats > MOST_REPEATED * n_words)
     fits = (
@@ -188,9 +216,10 @@ def measure_quality(
     Returns doc_id and the columns of ``MEASURES``, one row per input row.
     ``base_failed`` is true with fewer than 10 words, or when over a fifth of
     the words lie in runs of five words that the text repeats. ``kept`` needs
-    that to be false and the measures within the band of the language; an
-    unknown or null language has the widest band. Null texts count as empty
-    and fail. Other columns of ``docs`` are not read.
+    that to be false and the measures within the band of the language; for an
+    unlisted or null language, of the script. Null texts count as empty and
+    fail. Repeated rows are judged each by itself, and an empty table gives an
+    empty result. Other columns of ``docs`` are not read.
     """
     path = vocabulary or default_vocabulary()
 
@@ -198,6 +227,7 @@ def measure_quality(
         for batch in batches:
             for part in slices(batch):
                 yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], **judge(part["text"], part["lang"], path)})
+        held(Vocabulary, path).known.clear()
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     return rows.mapInArrow(measure, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, {MEASURES}")
@@ -211,5 +241,6 @@ def good_documents(docs: DataFrame, vocabulary: str | None = None, text: str = "
         for batch in batches:
             for part in slices(batch, text):
                 yield part.filter(pa.array(judge(part[text], part[lang], path)["kept"]))
+        held(Vocabulary, path).known.clear()
 
     return docs.mapInArrow(good, docs.schema)
