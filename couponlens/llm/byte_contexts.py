@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from couponlens.llm.words import slices, text_buffer
 
 EDGE = 0xFF
-#: Counts that a task gathers before it adds up equal codes.
-PENDING = 4_000_000
+#: Bytes of text that are coded at once: each takes several numbers of eight bytes.
+CODED_BYTES = 1 << 19
+#: Counts that a task gathers before it adds up equal codes; with as many left afterwards as half of it, it passes them on.
+PENDING = 1_000_000
 
 
 def codes_of(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,20 +55,25 @@ def add_up(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def count_values(rows: DataFrame, values_of: Callable[[pa.Array], np.ndarray]) -> DataFrame:
     """How often each 64-bit value occurs that ``values_of`` gives for the column ``text``: code, n."""
 
+    def counted(values: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"code": values.view(np.int64), "n": numbers})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, counts, pending = [], [], 0
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=CODED_BYTES):
                 values, places = distinct_codes(values_of(part["text"]))
                 codes.append(values)
                 counts.append(np.bincount(places, minlength=len(values)))
                 pending += len(values)
                 if pending > PENDING:
                     merged = add_up(np.concatenate(codes), np.concatenate(counts))
-                    codes, counts, pending = [merged[0]], [merged[1]], 0
+                    codes, counts, pending = [merged[0]], [merged[1]], len(merged[0])
+                    if 2 * pending > PENDING:
+                        yield counted(*merged)
+                        codes, counts, pending = [], [], 0
         if codes:
-            values, numbers = add_up(np.concatenate(codes), np.concatenate(counts))
-            yield pa.RecordBatch.from_pydict({"code": values.view(np.int64), "n": numbers})
+            yield counted(*add_up(np.concatenate(codes), np.concatenate(counts)))
 
     return rows.select("text").mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n"))
 

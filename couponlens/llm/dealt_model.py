@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from couponlens.llm.byte_contexts import codes_of, distinct_codes, find
-from couponlens.llm.storage import stored
+from couponlens.llm.byte_contexts import CODED_BYTES, codes_of, distinct_codes, find
+from couponlens.llm.storage import stored, unused
 from couponlens.llm.words import slices
 
 #: Codes in a part of a model on average, known and asked for.
@@ -60,13 +60,15 @@ def add_total(docs: DataFrame, model: DealtModel, text: str, name: str, keep_tex
     top = model.scores(model.frequent.select("code")).toArrow().sort_by("code")
     shared = docs.sparkSession.sparkContext.broadcast((top["code"].to_numpy().view(np.uint64), top["value"].to_numpy()))
     length, kept = model.length, [c for c in docs.columns if keep_text or c != text]
-    schema = StructType([*docs.select(*kept).schema, *StructType.fromDDL("row_number long, shared double, rest array<long>")])
+    row_number, sum_shared, left, others = (unused(c, docs) for c in ("row_number", "shared", "rest", "others"))
+    helpers = StructType.fromDDL(f"{row_number} long, {sum_shared} double, {left} array<long>")
+    schema = StructType([*docs.select(*kept).schema, *helpers])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, scores = shared.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part in slices(batch, text):
+            for part in slices(batch, text, CODED_BYTES):
                 codes, first = codes_of(part[text], length)
                 values, places = distinct_codes(codes)
                 place, seen = find(known, values)
@@ -74,17 +76,17 @@ def add_total(docs: DataFrame, model: DealtModel, text: str, name: str, keep_tex
                 missing = ~seen[places]
                 begins = np.concatenate([[0], np.cumsum(missing)])[first].astype(np.int32)
                 columns = {
-                    "row_number": pa.array(np.arange(row, row + len(part))),
-                    "shared": pa.array(np.add.reduceat(score[places], first[:-1])),
-                    "rest": pa.ListArray.from_arrays(pa.array(begins), pa.array(codes[missing].view(np.int64))),
+                    row_number: pa.array(np.arange(row, row + len(part))),
+                    sum_shared: pa.array(np.add.reduceat(score[places], first[:-1])),
+                    left: pa.ListArray.from_arrays(pa.array(begins), pa.array(codes[missing].view(np.int64))),
                 }
                 row += len(part)
                 yield pa.RecordBatch.from_pydict({c: part[c] for c in kept} | columns)
 
     looked_up = stored(docs.mapInArrow(look_up, schema), "shared-scores")
-    rest = looked_up.select("row_number", F.explode("rest").alias("code")).groupBy("row_number", "code").count()
+    rest = looked_up.select(F.col(row_number).alias("row"), F.explode(left).alias("code")).groupBy("row", "code").count()
     rest = stored(rest, "rare-codes")
     scores = model.scores(stored(rest.select("code").distinct(), "distinct-codes"))
-    totals = rest.join(scores, "code").groupBy("row_number").agg(F.sum(F.col("count") * F.col("value")).alias("others"))
-    total = F.col("shared") + F.coalesce("others", F.lit(0.0))
-    return looked_up.drop("rest").join(totals, "row_number", "left").select(*kept, total.alias(name))
+    totals = rest.join(scores, "code").groupBy(F.col("row").alias(row_number)).agg(F.sum(F.col("count") * F.col("value")).alias(others))
+    total = F.col(sum_shared) + F.coalesce(others, F.lit(0.0))
+    return looked_up.drop(left).join(totals, row_number, "left").select(*kept, total.alias(name))

@@ -14,15 +14,15 @@ context, and gives the same scores.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from couponlens.llm.byte_contexts import add_up, codes_of, count_codes, distinct_codes, find, largest_part
+from couponlens.llm.byte_contexts import CODED_BYTES, add_up, codes_of, count_codes, distinct_codes, find, largest_part
 from couponlens.llm.dealt_model import DealtModel, add_total, ending
 from couponlens.llm.storage import stored
 from couponlens.llm.words import slices
@@ -111,23 +111,34 @@ def _arrays(counted: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return counted["code"].to_numpy().view(np.uint64), counted["n"].to_numpy()
 
 
+def scorer(spark: SparkSession, model: ContextTrie) -> Callable[[pa.Array], np.ndarray]:
+    """A function for tasks that gives the log10 probability of each text, its end included."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def score(texts: pa.Array) -> np.ndarray:
+        trie = shared.value
+        codes, first = codes_of(texts, trie.order + 1)
+        values, places = distinct_codes(codes)
+        return np.add.reduceat(trie.log10(values)[places], first[:-1])
+
+    return score
+
+
 def add_score(docs: DataFrame, model: ContextTrie | DealtModel, text: str = "text", name: str = "score") -> DataFrame:
     """Add the log10 probability of each text, its end included; a null text counts as empty.
 
-    Divided by ``-log10(2)`` it is the text's code length in bits.
+    Divided by ``-log10(2)`` it is the text's code length in bits. A column of
+    that name is replaced.
     """
+    docs = docs.drop(name)
     if isinstance(model, DealtModel):
         return add_total(docs, model, text, name)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    measure = scorer(docs.sparkSession, model)
     schema = StructType([*docs.schema, StructField(name, DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = shared.value
         for batch in batches:
-            for part in slices(batch, text):
-                codes, first = codes_of(part[text], trie.order + 1)
-                values, places = distinct_codes(codes)
-                scores = np.add.reduceat(trie.log10(values)[places], first[:-1])
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scores)], [*part.schema.names, name])
+            for part in slices(batch, text, CODED_BYTES):
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(measure(part[text]))], [*part.schema.names, name])
 
     return docs.mapInArrow(score, schema)

@@ -73,9 +73,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text that the ids decode to."""
-    ranks = byte_pair_ranks()
-    encoded = byte_pairs.encode_texts(load_table(spark, data_dir, "documents"), ranks, packed=True)
-    return byte_pairs.decode_ids(encoded, ranks).select(
+    docs = load_table(spark, data_dir, "documents")
+    return byte_pairs.encode_texts(docs, byte_pair_ranks(), packed=True, decoded=True).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -101,8 +100,12 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == HELD_OUT_FOLD, F.lit(False))
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
     training = docs.where("not held_out")
-    scored = partial_matching.add_score(docs, partial_matching.train(training))
-    return word_frequencies.add_word_score(scored, training).select(
+    model, also = partial_matching.train(training), {}
+    if isinstance(model, partial_matching.ContextTrie):
+        also["score"] = partial_matching.scorer(spark, model)
+    else:
+        docs = partial_matching.add_score(docs, model)
+    return word_frequencies.add_word_score(docs, training, also=also).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
 

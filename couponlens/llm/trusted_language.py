@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from couponlens.llm.byte_contexts import codes_of, count_codes, distinct_codes, find, largest_part
+from couponlens.llm.byte_contexts import CODED_BYTES, codes_of, count_codes, distinct_codes, find, largest_part
 from couponlens.llm.dealt_model import DealtModel, add_total, ending
 from couponlens.llm.key_filter import rows_maybe_in
 from couponlens.llm.storage import stored
@@ -147,7 +147,7 @@ def add_perplexity(docs: DataFrame, model: LanguageModel | DealtModel) -> DataFr
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=CODED_BYTES):
                 codes, first = codes_of(part["text"], shared.value.length)
                 values, places = distinct_codes(codes)
                 total = np.add.reduceat(shared.value.log(values)[places], first[:-1])
