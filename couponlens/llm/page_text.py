@@ -14,21 +14,25 @@ page, so these do not count where most of the page's text is within.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(?P<end>/?)(?P<name>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
-    re.IGNORECASE | re.DOTALL,
-)
+MARKUP = re.compile(r"<(?:(?P<comment>!--)|[!?]|(?P<end>/?)(?P<name>[a-z][^\s/>]*))", re.IGNORECASE)
+# The rest of a tag; a quote opens a value only directly after its equals sign.
+TAG_END = re.compile(r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>""")
+# Elements whose content is no markup, with their ends.
+RAW = {
+    name: re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE)
+    for name in "script style noscript template textarea iframe svg title".split()
+}
 NAMING = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""", re.IGNORECASE)
 
 # Elements without content of their own, elements within a line, and elements of text only.
@@ -67,8 +71,39 @@ PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 NEIGHBOUR_WEIGHT = 0.25
 THRESHOLD = 0.5
 
-#: A block of text: its tag path, the numbers of the elements it lies in, and the text.
-Block = tuple[tuple[str, ...], tuple[int, ...], str]
+
+
+@dataclass
+class Tag:
+    """A tag at ``html[start:end]``, the content of a raw element included; comments and the like have no name."""
+
+    start: int
+    end: int
+    name: str
+    closing: bool
+    attributes: str
+
+
+@dataclass
+class Page:
+    """The elements of a page, numbered in order, and its blocks of text.
+
+    Element 0 holds the whole page. The elements within ``n`` are those from
+    ``n`` to ``last[n]``. ``path`` is equal for elements with the same tag path.
+    """
+
+    parent: list[int]
+    name: list[str]
+    path: list[int]
+    last: list[int]
+    blocks: list[tuple[int, str]]
+
+    def nearest(self, marked: Callable[[int], bool]) -> list[int]:
+        """For each element, the closest one at or above it that is marked, or 0."""
+        found = [0] * len(self.name)
+        for n in range(1, len(found)):
+            found[n] = n if marked(n) else found[self.parent[n]]
+        return found
 
 
 def is_aside(name: str, attributes: str, within_article: bool) -> bool:
@@ -100,85 +135,133 @@ def seems_aside(name: str, attributes: str) -> tuple[bool, bool]:
     return aside, article
 
 
-def blocks_of(html: str) -> list[Block]:
-    """Each block of text outside asides."""
-    blocks, pieces, doubtful = [], [], {}
-    names, numbers, asides, count = [], [], [], 0
+def tags_of(html: str) -> Iterator[Tag]:
+    """All tags, in one pass: what one of them ends is not read again."""
+    at, quotes = 0, True
+    while found := MARKUP.search(html, at):
+        start, name = found.start(), (found["name"] or "").lower()
+        if found["comment"]:
+            end = html.find("-->", start + 2)
+            at = len(html) if end < 0 else end + 3
+        else:
+            # Where a value's quotes never close, quotes are not trusted from there on.
+            rest = TAG_END.match(html, found.end()) if quotes and name else None
+            quotes = quotes and bool(rest or not name)
+            # A tag without an end takes the rest of the page.
+            at = rest.end() if rest else html.find(">", found.end()) + 1 or len(html)
+        attributes = html[found.end() : at - 1] if name else ""
+        if name in RAW and not found["end"]:
+            end = RAW[name].search(html, at)
+            at, name = end.end() if end else len(html), ""
+        yield Tag(start, at, name, bool(found["end"]), attributes)
+
+
+def read_page(html: str) -> Page:
+    """The page's blocks of text outside elements that surely hold something other than the article."""
+    page = Page([0], [""], [0], [0], [])
+    doubtful: dict[int, bool] = {}
+    paths: dict[tuple[int, str], int] = {}
+    pieces: list[str] = []
+    # Open elements, the ones among them that are asides, and where each name is open.
+    stack, asides, places = [0], 0, defaultdict(list)
+    aside = [False]
 
     def flush() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
-        skipped = any(asides) or "header" in names and HEADINGS.isdisjoint(names)
-        if text and not skipped:
-            blocks.append((tuple(names), tuple(numbers), text))
+        if text and not asides and not (places["header"] and not any(places[h] for h in HEADINGS)):
+            page.blocks.append((stack[-1], text))
 
-    def pop(to: int) -> None:
+    def close(to: int) -> None:
+        nonlocal asides
         flush()
-        del names[to:], numbers[to:], asides[to:]
+        while len(stack) > to:
+            n = stack.pop()
+            page.last[n] = len(page.name) - 1
+            places[page.name[n]].pop()
+            asides -= aside[n]
+
+    def innermost(names: Iterable[str]) -> int:
+        return max((places[name][-1] for name in names if places[name]), default=0)
 
     at = 0
-    for tag in MARKUP.finditer(html):
-        pieces.append(html[at : tag.start()])
-        at, name = tag.end(), (tag["name"] or "").lower()
+    for tag in tags_of(html):
+        pieces.append(html[at : tag.start])
+        at, name = tag.end, tag.name
         if name in VOID:
             pieces.append(" ")
         if not name or name in VOID:
             continue
-        seems, named = seems_aside(name, tag["attributes"])
-        if name in INLINE and not seems and not is_aside(name, tag["attributes"], True) and name not in names:
+        seems, named = seems_aside(name, tag.attributes)
+        if name in INLINE and not seems and not is_aside(name, tag.attributes, True) and not places[name]:
             continue
-        if tag["end"]:
-            if name in names:
-                pop(len(names) - 1 - names[::-1].index(name))
+        if tag.closing:
+            if places[name]:
+                close(places[name][-1])
             continue
-        if name not in INLINE and "p" in names:
-            pop(names.index("p"))
+        if name not in INLINE and places["p"]:
+            close(places["p"][0])
         closed, within = CLOSES.get(name, ("", ()))
-        for k in range(len(names) - 1, -1, -1):
-            if names[k] in within:
-                break
-            if names[k] in closed.split():
-                pop(k)
-                break
+        if (before := innermost(closed.split())) > innermost(within):
+            close(before)
         flush()
-        count += 1
-        asides.append(is_aside(name, tag["attributes"], "article" in names or "main" in names))
-        names.append(name)
-        numbers.append(count)
+        n, parent = len(page.name), stack[-1]
+        aside.append(is_aside(name, tag.attributes, bool(places["article"] or places["main"])))
+        asides += aside[n]
+        page.parent.append(parent)
+        page.name.append(name)
+        page.path.append(paths.setdefault((page.path[parent], name), len(paths) + 1))
+        page.last.append(n)
+        places[name].append(len(stack))
+        stack.append(n)
         if seems:
-            doubtful[count] = named
+            doubtful[n] = named
     pieces.append(html[at:])
+    close(1)
     flush()
-    return without_asides(blocks, doubtful)
+    page.last[0] = len(page.name) - 1
+    page.blocks = without_asides(page, doubtful)
+    return page
 
 
-def without_asides(blocks: list[Block], doubtful: dict[int, bool]) -> list[Block]:
+def without_asides(page: Page, doubtful: dict[int, bool]) -> list[tuple[int, str]]:
     """The blocks outside those ``doubtful`` elements that are asides; the value tells which are named like an article.
 
     An element with most of the page's text is none if it is named like an
     article, holds the headline, or leaves no sentences to the rest of the page.
     """
-    sizes: dict[int, int] = {}
-    for _, numbers, text in blocks:
-        for n in numbers:
-            if n in doubtful:
-                sizes[n] = sizes.get(n, 0) + len(text)
-    asides, everything = set(sizes), sum(len(text) for _, _, text in blocks)
-    for n in sorted(n for n, size in sizes.items() if 2 * size > everything):
-        within = [path[numbers.index(n) :] for path, numbers, _ in blocks if n in numbers]
-        headed = any("h1" in path or "main" in path for path in within)
-        if doubtful[n] or headed or not any(
-            asides.isdisjoint(numbers) and len(PUNCTUATION.findall(text)) > 1 for _, numbers, text in blocks
-        ):
+    if not doubtful:
+        return page.blocks
+    heads = page.nearest(lambda n: page.name[n] in ("h1", "main"))
+    size, headed = [0] * (len(page.name) + 1), [0] * (len(page.name) + 1)
+    for n, text in page.blocks:
+        size[n + 1] += len(text)
+        if heads[n]:
+            headed[heads[n] + 1] = 1
+    size, headed = [*accumulate(size)], [*accumulate(headed)]
+
+    def within(total: list[int], n: int) -> int:
+        return total[page.last[n] + 1] - total[n]
+
+    # Elements with most of the text lie within each other.
+    large = {n for n in doubtful if 2 * within(size, n) > size[-1]}
+    small = page.nearest(lambda n: n in doubtful and n not in large)
+    deepest = page.nearest(lambda n: n in large)
+    sentences = {deepest[n] for n, text in page.blocks if not small[n] and len(PUNCTUATION.findall(text)) > 1}
+    asides, free = set(doubtful), 0 in sentences
+    for n in sorted(large):
+        if doubtful[n] or within(headed, n) or not free:
             asides.remove(n)
-    return [block for block in blocks if asides.isdisjoint(block[1])]
+            free = free or n in sentences
+    gone = page.nearest(lambda n: n in asides)
+    return [(n, text) for n, text in page.blocks if not gone[n]]
 
 
-def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
+def content_paths(page: Page) -> set[int]:
     """The tag paths whose smoothed, fused ratios reach the threshold."""
-    totals: dict[tuple[str, ...], list[int]] = {}
-    for path, _, text in blocks:
-        total = totals.setdefault(path, [0, 0, 0])
+    totals: dict[int, list[int]] = {}
+    for n, text in page.blocks:
+        total = totals.setdefault(page.path[n], [0, 0, 0])
         total[0] += len(text)
         total[1] += len(PUNCTUATION.findall(text)) + 1
         total[2] += 1
@@ -189,25 +272,27 @@ def content_paths(blocks: list[Block]) -> set[tuple[str, ...]]:
     return {path for path, score in zip(totals, fused, strict=True) if score >= THRESHOLD * fused.max()}
 
 
-def article_of(blocks: list[Block], chosen: set[tuple[str, ...]]) -> int | None:
-    """The number of the element that holds all blocks on the chosen paths and the headline before them."""
-    places = [k for k, (path, _, _) in enumerate(blocks) if path in chosen]
-    headlines = [k for k in range(places[0]) if "h1" in blocks[k][0]]
-    path, numbers, _ = blocks[places[0]]
-    depth = min(sum(a == b for a, b in zip(numbers, blocks[k][1], strict=False)) for k in places + headlines[-1:])
-    while depth and path[depth - 1] in LEAVES:
-        depth -= 1
-    around = [k for k in range(depth) if path[k] in ("article", "main")]
-    return numbers[around[-1] if around else depth - 1] if depth else None
+def article_of(page: Page, chosen: set[int]) -> int:
+    """The element that holds all blocks on the chosen paths and the headline before them."""
+    places = [k for k, (n, _) in enumerate(page.blocks) if page.path[n] in chosen]
+    titles = page.nearest(lambda n: page.name[n] == "h1")
+    headlines = [k for k in range(places[0]) if titles[page.blocks[k][0]]]
+    article = page.blocks[places[0]][0]
+    for k in places + headlines[-1:]:
+        while not article <= page.blocks[k][0] <= page.last[article]:
+            article = page.parent[article]
+    while page.name[article] in LEAVES:
+        article = page.parent[article]
+    return page.nearest(lambda n: page.name[n] in ("article", "main"))[article] or article
 
 
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one to a line; empty for null, empty or text-free pages."""
-    blocks = blocks_of(html or "")
-    if not blocks:
+    page = read_page(html or "")
+    if not page.blocks:
         return ""
-    article = article_of(blocks, content_paths(blocks))
-    return "\n".join(text for _, numbers, text in blocks if article is None or article in numbers)
+    article = article_of(page, content_paths(page))
+    return "\n".join(text for n, text in page.blocks if article <= n <= page.last[article])
 
 
 def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
@@ -215,7 +300,8 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", h
 
     Character references are decoded, white space within a block becomes one
     space, and blocks are joined by a line feed. Pages that are null, empty or
-    without an article have empty text. Other columns of ``pages`` are not read.
+    without an article have empty text. Repeated rows are read each by itself, and
+    an empty table gives an empty result. Other columns of ``pages`` are not read.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import os
+import random
+import re
+import time
 from collections import Counter
+from html import escape
 
 import pytest
 
@@ -48,6 +52,44 @@ def test_page_text_is_whole():
     assert main_text(f"<article><p>A short text, but whole.</p></article>{comments}") == "A short text, but whole."
 
 
+def test_quotes_count_only_as_values():
+    """An apostrophe in a value without quotes opens nothing; quoted values may hold angle brackets."""
+    assert main_text("<p title=it's>First, we see.</p><p>Second, don't go.</p>") == "First, we see.\nSecond, don't go."
+    assert main_text("""<p title = "a>b" data-x='<p>'>One "here", two.</p><p class="x>Three, four.</p>""") == 'One "here", two.\nThree, four.'
+    assert main_text("<p>Whole, yes.</p><p>Cut <a href=") == "Whole, yes.\nCut"
+
+
+@pytest.mark.parametrize("part", ["<a ", '<a x=">', "<div>", "<div>a, b.", "<ul><li>x", "<form>x, y.", "<", "<!--", "</div>", "<p a='", "<a ="])
+def test_damaged_pages_take_seconds(part):
+    page = f"<p>Before, it was.</p>{part * (1_000_000 // len(part))}"
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 20
+
+
+def test_articles_of_many_layouts(spark):
+    """Made-up pages whose article is known: random sentences in random elements, with noise around."""
+    rng, pages = random.Random(6), []
+
+    def sentence(least: int) -> str:
+        return " ".join(rng.choices("stone river it's & happy <3 café market winter".split(), k=rng.randint(least, 25))) + ", and so on."
+
+    for _ in range(60):
+        lines = [sentence(8) for _ in range(rng.randint(3, 12))]
+        tags = [rng.choice(["p", "p", "p", "blockquote", "h2"]) for _ in lines]
+        inner = "".join(f"<{t} id=it's{k}>{escape(x, quote=False)}</{t}>\n" for k, (t, x) in enumerate(zip(tags, lines)))
+        opening, closing = rng.choice([("<article>", "</article>"), ("<main><div>", "</div></main>"), ("<div class=content>", "</div>")])
+        links = "".join(f"<li><a href='/{k}'>Link {k}</a>" for k in range(rng.randint(2, 9)))
+        noise = [f"<nav><ul>{links}</ul></nav>", f"<div class='sidebar box'>{sentence(3)}</div>", f"<!-- {inner} -->", f"<script>x = '{sentence(2)}'</script>"]
+        rng.shuffle(noise)
+        pages.append((len(pages), f"u{len(pages)}", f"<html><body>{noise[0]}{noise[1]}{opening}{inner}{closing}{noise[2]}{noise[3]}</body>", "\n".join(lines), 1))
+    # Columns that are named like results are not read.
+    table = spark.createDataFrame(pages * 2, "page_id long, url string, html string, text string, n_chars int")
+    got = extract_text(table).collect()
+    assert Counter(map(tuple, got)) == Counter([(i, u, text, len(text)) for i, u, _, text, _ in pages] * 2)
+    assert extract_text(table.limit(0)).count() == 0
+
+
 def test_longest_rule_decides(spark):
     rules = spark.createDataFrame(
         [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow")],
@@ -68,6 +110,29 @@ def test_longest_rule_decides(spark):
     assert {r.rule for r in judge_urls(pages, rules.limit(0)).collect()} == {None}
 
 
+def test_verdicts_equal_a_plain_version(spark):
+    """Made-up URLs judged by trying every rule."""
+    rng = random.Random(7)
+    hosts, paths = ["a", "b.a", "c.b.a", "ba", ""], ["/", "/x", "/x/", "/x/y", "/X", ""]
+    rules = sorted({(rng.choice(hosts[:4]), rng.choice(paths[:4])) for _ in range(9)})
+    rules = [(host, path, "block" if k % 2 else "allow") for k, (host, path) in enumerate(rules)]
+
+    def plain(url: str | None) -> tuple:
+        before, found, rest = (url or "").partition("://")
+        rest = re.split(r"[?#]", rest)[0] if found else ""
+        host, slash, path = rest.partition("/")
+        host, path = host.lower(), slash + path
+        fits = [(len(h) + len(p), h + p, v) for h, p, v in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        _, rule, verdict = max(fits, default=(0, None, "allow"))
+        return host, path, rule, verdict
+
+    urls = [f"{s}{h.upper() if k % 3 else h}{p}{q}" for s in ("http://", "") for h in hosts for k, p in enumerate(paths) for q in ("", "?/x", "#z")]
+    pages = spark.createDataFrame([*enumerate([*urls, None])], "page_id long, url string")
+    got = judge_urls(pages, spark.createDataFrame(rules, "host string, path string, verdict string")).collect()
+    assert sorted(map(tuple, got)) == [(i, *plain(url)) for i, url in enumerate([*urls, None])]
+    assert judge_urls(pages.limit(0), spark.createDataFrame(rules, "host string, path string, verdict string")).count() == 0
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (i % 17), ["a", "b", None][i % 7 % 3]) for i in range(3000)] + [(3000, None, "tiny"), (3001, "x y", "tiny")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
