@@ -147,8 +147,8 @@ def remove_repeated_passages(
     is no smaller than any other, and its text stays whole.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    marks = key_filter(_in_several(_per_document(rows, size, "mark", None, None), "mark"), "mark")
-    shared = _in_several(_per_document(rows, size, "window", marks, None), "window")
+    marks = key_filter(stored(_in_several(_per_document(rows, size, "mark", None, None), "mark"), "shared-marks"), "mark")
+    shared = stored(_in_several(_per_document(rows, size, "window", marks, None), "window"), "shared-windows")
     found = _per_document(rows, size, "window", marks, key_filter(shared, "window"))
     repeated = stored(
         found.join(shared, "window")

@@ -9,10 +9,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from couponlens.llm import dealt_model, word_frequencies
 from couponlens.llm.byte_contexts import codes_of
-from couponlens.llm.key_filter import rows_maybe_in
+from couponlens.llm.key_filter import key_filter, maybe_in, rows_maybe_in
 from couponlens.llm.partial_matching import add_score, train
 from couponlens.llm.trusted_language import add_perplexity, classify
 from couponlens.llm.trusted_language import train as train_trusted
@@ -120,6 +121,14 @@ def test_codes_frame_each_text():
     assert first.tolist() == [0, 3, 4, 6]
 
 
+@pytest.mark.parametrize("keys", [1, 1000, 300_000])
+def test_filter_grows_with_the_keys(spark, keys):
+    known = key_filter(spark.range(keys).select(F.xxhash64("id").alias("key")), "key").value
+    others = spark.range(10_000_000, 10_050_000).select(F.xxhash64("id").alias("key")).toPandas()["key"].to_numpy()
+    assert maybe_in(known, others.view(np.uint64)).mean() < 0.1
+    assert len(known) <= max(1, keys // 4)
+
+
 def test_filter_loses_no_row_of_the_table(spark):
     rows = spark.range(5000).selectExpr("nullif(id, 7) as id", "repeat('x', 3) as text")
     table = spark.range(0, 5000, 10)
