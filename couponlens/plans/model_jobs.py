@@ -199,7 +199,8 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5) -> D
 def redemption_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether past behaviour predicts the redemptions of June better than hashed ids: AUC of both models.
 
-    Both train on receipts whose outcome was known before June.
+    Both train on receipts whose outcome was known before June. Without rows on
+    either side the AUC is NULL.
     """
     past = offline(spark, data_dir)
     samples = history.add_use_rates(history.add_history(features.training_samples(past), past))
@@ -211,7 +212,8 @@ def redemption_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
     n_train, n_test = train.count(), test.count()
 
     def run(name: str) -> tuple:
-        return (name, n_train, n_test, model.roc_auc(fits[name]().transform(test)))
+        auc = model.roc_auc(fits[name]().transform(test)) if n_train and n_test else None
+        return (name, n_train, n_test, auc)
 
     rows = model.fit_many(list(fits), run)
     train.unpersist()
