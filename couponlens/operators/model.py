@@ -308,12 +308,15 @@ def confusion_counts(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
-def predictions(model: PipelineModel, features: DataFrame, digits: int = 6) -> DataFrame:
-    """One prediction per receipt: ids, receipt text and the rounded chance of use."""
+def predictions(
+    model: PipelineModel,
+    features: DataFrame,
+    digits: int = 6,
+    columns: tuple[str, ...] = ("User_id", "Coupon_id", "Date_received"),
+) -> DataFrame:
+    """One prediction per receipt: ``columns`` of the receipt and the rounded chance of use."""
     scored = model.transform(features)
-    return scored.select(
-        "User_id", "Coupon_id", "Date_received", F.round(probability_of_use(scored), digits).alias("Probability")
-    )
+    return scored.select(*columns, F.round(probability_of_use(scored), digits).alias("Probability"))
 
 
 def vector_stats(assembled: DataFrame, hashed_slots: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from couponlens.functions.rules import compact_date
-from couponlens.operators import features, history, model
+from couponlens.operators import features, history, model, recommendations, store_coupons, stores
 from couponlens.operators.model import ModelSettings
 from couponlens.plans.inputs import offline, scoring
 from couponlens.sources import sinks
@@ -223,6 +223,23 @@ def redemption_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_coupon_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, what coupons have saved its customers and what the July receipts are expected to add."""
+    past = offline(spark, data_dir)
+    samples = model.persisted(features.training_samples(past))
+    fitted = model.fit(samples)
+    samples.unpersist()
+    july = features.scoring_features(scoring(spark, data_dir))
+    expected = model.predictions(fitted, july, columns=("Merchant_id", "manjian_reduction"))
+    return store_coupons.coupon_budget(past, expected)
+
+
+def store_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten stores new to each customer, learned from all purchases before June, so that June can test them."""
+    bought = stores.purchases(offline(spark, data_dir))
+    return recommendations.recommend_stores(bought.where(F.col("day") < F.lit(TEST_MONTH[0])))
+
+
 def numeric_feature_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted weights of the seven numeric features, raw and scaled by each feature's deviation.
 

@@ -7,7 +7,19 @@ from pyspark.sql import functions as F
 
 from couponlens.functions.rules import compact_date, discount_terms, distance_value, missing_to_null
 from couponlens.functions.text import python_float_text
-from couponlens.operators import channels, drift, features, history, offline_quality, receipts, sketches, stores, timing
+from couponlens.operators import (
+    channels,
+    customers,
+    drift,
+    features,
+    history,
+    offline_quality,
+    receipts,
+    sketches,
+    store_coupons,
+    stores,
+    timing,
+)
 from couponlens.plans.inputs import offline, offline_raw, online_scan, scoring, scoring_raw
 from couponlens.plans.online_jobs import merchant_consumption_counts
 from couponlens.sources import sinks
@@ -209,6 +221,22 @@ def store_shared_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.closest_stores(stores.purchases(offline(spark, data_dir)))
 
 
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every offline customer scored by how recently and how often they buy, to choose whom to send coupons."""
+    return customers.customer_segments(offline(spark, data_dir))
+
+
+def online_activity_before_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether customers who were online shortly before a receipt use the coupon more often."""
+    actions = customers.online_action_days(online_scan(spark, data_dir, extra=True))
+    return customers.redemption_by_days_since_online(receipts.receipts(offline(spark, data_dir)), actions)
+
+
+def unused_coupon_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, how often customers who left a coupon unused bought there without one, after and before."""
+    return store_coupons.unused_coupon_visits(offline(spark, data_dir))
+
+
 def offline_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed offline table divided by receipt month; rows with a present but unparseable date quarantined.
 
