@@ -1,14 +1,14 @@
 """Exact copies by an extendible-hash index of the distinct texts.
 
-The index has one entry per distinct text, placed by a 64-bit hash of it. The
-directory maps the leading bits of a hash to a bucket, and doubles (uses one
-more bit) while a bucket holds more entries than its capacity. A bucket is a
-range of hash values; the task that owns it chains the entries whose hashes
-collide and writes them, sorted, to shared storage.
-
-Texts are compared byte by byte where they are grouped: equal hashes alone
-never make two texts copies. Copies fold into one row per task before the
-shuffle, so a text that a third of all rows share costs no more than others.
+The directory maps the leading bits of a text's 64-bit hash to a bucket, and
+doubles (uses one more bit) while a bucket holds more hashes than its capacity.
+A bucket is a range of hash values. Texts go to the task that owns their bucket,
+which compares them byte by byte, chains different texts of the same hash, and
+writes the bucket, sorted, to shared storage. Every document then looks its text
+up in the index.
+
+Texts with very many copies fold into one row per task on the way to their
+bucket, so a text that a third of all rows share costs no more than others.
 Only DataFrame expressions are used.
 """
 
@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from couponlens.llm.storage import stored, unused
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
-BUCKET_ENTRIES = 1 << 16
+BUCKET_ENTRIES = 1 << 10
 HASH_BITS = 64
+#: Texts with more copies than one in so many rows fold before they move. There are fewer of them than this.
+MOST_FOLDED = 10_000
 
 
 def normalised(text: Column) -> Column:
@@ -37,43 +39,47 @@ def bucket_of(key: Column, depth: int) -> Column:
     return F.shiftrightunsigned(key, HASH_BITS - depth) if depth else F.lit(0).cast("long")
 
 
-def directory_depth(entries: DataFrame, capacity: int) -> int:
-    """The number of leading hash bits at which no bucket is overfull.
+def directory_depth(hashes: DataFrame, capacity: int) -> int:
+    """The number of leading hash bits at which no bucket is overfull. ``hashes`` has each ``key`` once.
 
     Doubling starts at the depth below which some bucket must be overfull
-    whatever the hashes are. It stops early when more bits split nothing, as
-    the entries of the fullest bucket then share one hash.
+    whatever the hashes are, and goes on to where the overfull buckets split.
     """
-    depth = max(0, math.ceil(math.log2(max(1, entries.count()) / capacity)))
-    while depth < HASH_BITS - 1:
-        loads = entries.groupBy(bucket_of(F.col("key"), depth).alias("bucket")).agg(
+    depth = max(0, math.ceil(math.log2(max(1, hashes.count()) / capacity)))
+    while True:
+        loads = hashes.groupBy(bucket_of(F.col("key"), depth).alias("bucket")).agg(
             F.count(F.lit(1)).alias("n"), F.min("key").alias("low"), F.max("key").alias("high")
         )
-        if loads.where((F.col("n") > capacity) & (F.col("low") != F.col("high"))).isEmpty():
-            break
-        depth += 1
-    return depth
+        same_bits = HASH_BITS - F.length(F.bin(F.col("low").bitwiseXOR(F.col("high"))))
+        split = loads.where(F.col("n") > capacity).agg(F.max(same_bits + 1)).first()[0]
+        if split is None:
+            return depth
+        depth = split
 
 
-def build_index(
-    rows: DataFrame, hashed: Callable[..., Column] = F.xxhash64, capacity: int = BUCKET_ENTRIES
-) -> tuple[DataFrame, int]:
-    """One entry per distinct text of ``rows`` (``doc_id``, ``text`` normalised), and the directory's depth.
+def build_index(rows: DataFrame, hashes: DataFrame, depth: int) -> DataFrame:
+    """One entry per distinct text of ``rows`` (``doc_id``, ``key``, ``text`` normalised), by the owner of its bucket.
 
-    Columns: bucket, key (hash), chain (place among the texts with that hash),
-    text_sha256, keep_id (smallest id), group_size.
+    ``hashes`` has the number of ``copies`` of each key. Columns: bucket, key,
+    chain (place among the texts with that hash), text_sha256, keep_id
+    (smallest id), group_size.
     """
-    entries = stored(
-        rows.groupBy(hashed("text").alias("key"), "text")
-        .agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-        .select("key", F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size"),
-        "text-entries",
+    total = hashes.agg(F.sum("copies")).first()[0] or 0
+    often = F.broadcast(hashes.where(F.col("copies") > max(MOST_FOLDED, total) / MOST_FOLDED).select("key"))
+    texts = ["bucket", "key", "text"]
+    merged = F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
+    single = rows.select(
+        bucket_of(F.col("key"), depth).alias("bucket"),
+        "key",
+        "text",
+        F.col("doc_id").alias("keep_id"),
+        F.lit(1).cast("long").alias("group_size"),
     )
-    depth = directory_depth(entries, capacity)
-    collisions = Window.partitionBy("bucket", "key").orderBy("text_sha256")
-    owned = entries.withColumn("bucket", bucket_of(F.col("key"), depth)).repartition("bucket")
-    index = owned.withColumn("chain", F.row_number().over(collisions)).sortWithinPartitions("bucket", "key", "chain")
-    return stored(index, "text-index"), depth
+    folded = single.join(often, "key", "left_semi").groupBy(texts).agg(*merged)
+    owned = single.join(often, "key", "left_anti").unionByName(folded).repartition("bucket")
+    entries = owned.groupBy(texts).agg(*merged).withColumn("text_sha256", F.sha2("text", 256)).drop("text")
+    chains = Window.partitionBy("bucket", "key").orderBy("text_sha256")
+    return stored(entries.withColumn("chain", F.row_number().over(chains)), "text-index")
 
 
 def exact_copies(
@@ -93,8 +99,11 @@ def exact_copies(
     result.
     """
     rows = docs.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("text"))
-    index, depth = build_index(rows, hashed, capacity)
-    probes = rows.select("doc_id", hashed("text").alias("key"), F.sha2("text", 256).alias("text_sha256"))
+    rows = rows.withColumn("key", hashed("text"))
+    probes = stored(rows.select("doc_id", "key", F.sha2("text", 256).alias("text_sha256")), "text-hashes")
+    hashes = stored(probes.groupBy("key").agg(F.count(F.lit(1)).alias("copies")), "distinct-hashes")
+    depth = directory_depth(hashes, capacity)
+    index = build_index(rows, hashes, depth)
     # The directory leads to a bucket, the hash to a chain in it, and the digest to the entry on the chain.
     found = probes.withColumn("bucket", bucket_of(F.col("key"), depth)).join(index, ["bucket", "key", "text_sha256"])
     stays = found.where(F.col("doc_id").eqNullSafe(F.col("keep_id")))

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import couponlens.llm.exact_copies as exact_copies_module
 import couponlens.llm.near_copies as near_copies_module
 from couponlens.llm.exact_copies import exact_copies, without_copies
 from couponlens.llm.near_copies import near_copies
@@ -26,7 +27,10 @@ def frame(spark, rows):
 
 
 @pytest.mark.parametrize("hashed", [F.xxhash64, lambda text: F.length(text).cast("long") % 3])
-def test_exact_copies(spark, hashed):
+@pytest.mark.parametrize("most_folded", [1, 10_000])
+def test_exact_copies(spark, monkeypatch, hashed, most_folded):
+    """Also with hashes that collide, and with copies that first meet in their bucket."""
+    monkeypatch.setattr(exact_copies_module, "MOST_FOLDED", most_folded)
     texts = odd_texts()
     rows = [(i, t) for i, t in enumerate(texts + texts[::-1] + ["a\n\nb", " a b"])]
     groups = defaultdict(list)
