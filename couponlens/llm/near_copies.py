@@ -10,9 +10,11 @@ of those either has. Sets hold 64-bit hashes, whose order is the global order.
    shared: similar sets share a member, so they meet. A group is joined by a
    prefix tree of its sets.
 3. A group larger than a block is dealt over several, each with a few common
-   bridge sets. What the blocks leave unconnected is dealt over blocks too, and
-   each of these is compared with every block, so the result is whole while no
-   task holds more than about two blocks.
+   bridge sets. What the blocks leave unconnected meets again in finer groups, by
+   the members that are rarest in the large groups: sets that only have a template
+   in common do not meet there. A finer group with more than a block of sets is
+   dealt over blocks too, and its unconnected sets are compared with every block,
+   so the result is whole while no task holds more than about two blocks.
 
 Documents with equal sets count as one until the end, and links only connect:
 a group of copies never gives all its pairs.
@@ -184,6 +186,38 @@ def _with_members(rows: DataFrame, sets: DataFrame) -> DataFrame:
     return sets.join(F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows, ["name", "part"])
 
 
+def _finer_groups(large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Which sets of large groups meet by their rarest members: pivot, name, part, label.
+
+    In one order for all sets, the rarest first, two similar sets share one of
+    those members that remain of a set when as many as any partner must share are
+    taken off its end, but for one. Members that no other set has come first and
+    can't be shared, so a set with enough of them meets no other.
+    """
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, len(batch), 64):
+                part = batch.slice(k, 64)
+                found = [np.frombuffer(x, np.int64) for x in part["members"].to_pylist()]
+                owner = np.repeat(np.arange(len(part)), [len(x) for x in found])
+                rows = part.select(["name", "part", "label", "n"]).take(pa.array(owner))
+                yield rows.append_column("member", pa.array(np.concatenate(found)))
+
+    chosen = _with_members(large.select("name", "part", "label").distinct(), sets)
+    sized = chosen.select("name", "part", "label", (F.length("members") / 8).cast("long").alias("n"), "members")
+    each = stored(sized.mapInArrow(members, "name long, part int, label long, n long, member long"), "large-members")
+    known = each.groupBy("member").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    shared = each.join(known, "member").groupBy("name", "part", "label", "n")
+    ranked = shared.agg(F.sort_array(F.collect_list(F.struct("sets", "member"))).alias("shared"))
+    # Of the n - least + 1 first members, n - size(shared) are the set's own.
+    first = F.size("shared") - F.ceil(F.col("n") * percent / 100).cast("int") + 1
+    kept = ranked.where(first > 0).select("name", "part", "label", F.explode(F.slice("shared", 1, first)).alias("hit"))
+    firsts = stored(kept.select("name", "part", "label", F.col("hit.member").alias("member")), "rarest-members")
+    pivots = firsts.groupBy("member").agg(F.min("name").alias("pivot"), F.max("name").alias("other")).where("pivot != other")
+    return firsts.join(pivots, "member").select("pivot", "name", "part", "label").distinct()
+
+
 def _links(sets: DataFrame, groups: DataFrame, percent: int, block_sets: int) -> DataFrame:
     """Links that connect all similar sets: a, b. ``sets`` has name, part and members."""
     sizes = groups.groupBy("pivot").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -201,9 +235,14 @@ def _links(sets: DataFrame, groups: DataFrame, percent: int, block_sets: int) ->
     large = dealt.where("blocks > 1")
     if large.isEmpty():
         return links
-    # What is not connected with most of its group yet is compared with every block, about a block of it in each turn.
     labels = connected_components(links).withColumnsRenamed({"node": "name", "component": "label"})
     labelled = stored(large.join(labels, "name", "left").withColumn("label", F.coalesce("label", "name")), "labelled")
+    unconnected = labelled.groupBy("pivot").agg(F.min("label").alias("a"), F.max("label").alias("b")).where("a != b")
+    labelled = labelled.join(unconnected, "pivot", "left_semi")
+    finer = stored(_finer_groups(labelled, sets, percent), "finer-groups")
+    sizes = finer.groupBy("pivot").agg(F.ceil(F.count(F.lit(1)) / block_sets).cast("int").alias("blocks"))
+    labelled = finer.join(sizes, "pivot")
+    # What is not connected with most of its group yet is compared with every block, about a block of it in each turn.
     main = (
         labelled.groupBy("pivot", "label")
         .agg(F.count(F.lit(1)).alias("n"))

@@ -60,22 +60,24 @@ def test_near_copies(spark, size, percent, block):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows, size, percent)
 
 
-def test_large_group_of_different_sets_is_dealt(spark, monkeypatch):
-    """Sets that share one member but are not similar never all meet in one task, and similar ones are still found."""
-    rng, largest, join = random.Random(4), [], near_copies_module._join_groups
+@pytest.mark.parametrize("n", [280, 840])
+def test_large_group_of_different_sets_is_dealt(spark, monkeypatch, n):
+    """Sets that share a template but are not similar take rows in proportion to them, and similar ones are still found."""
+    rng, blocks, join = random.Random(4), [], near_copies_module._join_groups
 
     def watched(rows, percent):
-        largest.append(rows.groupBy("pivot", "block").count().agg(F.max("count")).first()[0])
+        blocks.extend(r["count"] for r in rows.groupBy("pivot", "block").count().collect())
         return join(rows, percent)
 
     monkeypatch.setattr(near_copies_module, "_join_groups", watched)
-    sets = [np.array([1, *sorted(rng.sample(range(2, 10**9), 20))], np.uint64) for _ in range(280)]
+    sets = [np.array([*range(12), *sorted(rng.sample(range(20, 10**9), 20))], np.uint64) for _ in range(n)]
     sets += [np.append(x[:-1], np.uint64(10**9 + k)) for k, x in enumerate(sets[:20])]
     rows = spark.createDataFrame([(k, 0, x.tobytes()) for k, x in enumerate(sets)], "name long, part int, members binary")
     groups = rows.select(F.lit(0).cast("long").alias("pivot"), "name", "part")
     links = near_copies_module._links(rows, groups, 80, 30).collect()
-    assert {tuple(sorted(link)) for link in links} == {(k, 280 + k) for k in range(20)}
-    assert max(largest) <= 90
+    assert {tuple(sorted(link)) for link in links} == {(k, n + k) for k in range(20)}
+    assert max(blocks) <= 90
+    assert sum(blocks) <= 2 * len(sets)
 
 
 @pytest.mark.parametrize("size", [10, 50])
