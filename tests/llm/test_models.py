@@ -89,6 +89,49 @@ def test_trusted_model_sums_to_one(spark):
         assert np.exp(model.log(codes)).sum() == pytest.approx(1)
 
 
+def plain_perplexity(training: list[str | None], text: str | None, length: int) -> float:
+    """Perplexity per byte under interpolated modified Kneser-Ney estimates, straight from their definition."""
+
+    def grams(t):
+        data = [255] * (length - 1) + [*(t or "").encode(), 255]
+        return [tuple(data[i : i + length]) for i in range(len(data) - length + 1)]
+
+    counts = {length: Counter(g for t in training for g in grams(t))}
+    for k in range(length - 1, 0, -1):
+        counts[k] = Counter(g[1:] for g in counts[k + 1])
+
+    def discount(k, n):
+        seen = Counter(counts[k].values())
+        if not seen[1] or not seen[2]:
+            return 0.5
+        n = min(n, 3)
+        y = seen[1] / (seen[1] + 2 * seen[2])
+        return min(max(n - (n + 1) * y * seen[n + 1] / seen[n], 0.1), n) if seen[n] else 0.5
+
+    def p(gram):
+        if not gram:
+            return 1 / 256
+        after = {g: n for g, n in counts[len(gram)].items() if g[:-1] == gram[:-1]}
+        if not after:
+            return p(gram[1:])
+        taken = {g: discount(len(gram), n) for g, n in after.items()}
+        own = after[gram] - taken[gram] if gram in after else 0
+        return (own + sum(taken.values()) * p(gram[1:])) / sum(after.values())
+
+    return math.exp(-sum(math.log(p(g)) for g in grams(text)) / len(grams(text)))
+
+
+def test_trusted_model(spark):
+    rng = random.Random(4)
+    training = ["".join(rng.choices("abcdé ", [9, 5, 3, 2, 1, 6], k=rng.randint(0, 30))) for _ in range(25)] + [None]
+    texts = [*training[:4], "abc", "zz a", "жук", "", None]
+    model = train_trusted(spark.createDataFrame([(t,) for t in training], "text string"), 3)
+    scored = add_perplexity(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), model).collect()
+    assert len(scored) == len(texts)
+    for row in scored:
+        assert row.perplexity == pytest.approx(plain_perplexity(training, texts[row.doc_id], 3))
+
+
 def test_large_trusted_model_is_whole(spark, monkeypatch):
     """A model too large for every task gives the perplexities of the whole one."""
     monkeypatch.setattr(dealt_model, "PART_CODES", 100)

@@ -150,6 +150,42 @@ def test_mix_meets_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def plain_mix(rows: list[tuple], places: dict[int, int]) -> dict[int, tuple]:
+    """The mix by sharing out words until no source is above its limit, and sorting documents by their place."""
+    sizes = {i: len(words(text)) for i, text, _ in rows}
+    total = Counter()
+    for i, _, source in rows:
+        total[source] += sizes[i]
+    order = sorted(total, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[k % 3] for k, s in enumerate(order)}
+    target, free = {}, set(order)
+    while True:
+        left = sum(total.values()) - sum(target.values())
+        share = {s: left * weight[s] / sum(weight[o] for o in free) for s in free}
+        above = {s for s in free if share[s] > 3 * total[s]}
+        target |= {s: 3 * total[s] for s in above}
+        free -= above
+        if not above or not free:
+            break
+    target |= {s: share[s] for s in free}
+    found = {}
+    for source in order:
+        times, left = divmod(target[source], total[source])
+        for i in sorted((i for i, _, s in rows if s == source), key=places.get):
+            once = 0 < sizes[i] <= 2 * left
+            left = left - sizes[i] if sizes[i] <= left else 0
+            found[i] = (sizes[i], total[source], pytest.approx(target[source]), int(times + once) * sizes[i])
+    return found
+
+
+def test_mix(spark):
+    rng = random.Random(6)
+    rows = [(i, " ".join("w" * rng.randint(0, 30)), rng.choice("aaaaaaabbcde")) for i in range(600)] + [(600, "x y", None), (601, None, "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    places = {r.doc_id: r.place % 2**64 for r in docs.selectExpr("doc_id", "xxhash64(doc_id, text) as place").collect()}
+    assert {r.doc_id: tuple(r)[1:] for r in mix_sources(docs).collect()} == plain_mix(rows, places)
+
+
 def test_quality_counts(spark):
     rows = [(i, t, "en", 1) for i, t in passages_and_copies(3)] + [(500 + i, t, None, 1) for i, t in enumerate(odd_texts())]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, n_words int")
