@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from couponlens.operators.features import ID_COLUMNS, NUMERIC_FEATURES
+from couponlens.sources.workspace import passing_dir
 
 HASH_SLOTS = 1 << 18
 REG_PARAM = 0.01
@@ -82,6 +83,29 @@ def used_slots(hashed: DataFrame, col: str = "hashed") -> list[int]:
     return sorted(r["slot"] for r in slots.collect())
 
 
+def training_vectors(prepared: DataFrame) -> DataFrame:
+    """Label and feature vector of every row, without the description that assembling adds for each slot.
+
+    The description has an entry for every hashed slot. Left in the plan, it
+    would be sent to every task of every step of the fit.
+    """
+    return prepared.select("label", F.col("features").alias("features", metadata={}))
+
+
+def _fit_stages(stages: list, samples: DataFrame) -> PipelineModel:
+    """Fit the regression, the last of ``stages``; the ones before it only prepare its vectors.
+
+    The vectors are saved and read again for the fit, so its many short steps
+    carry neither the plan that made them nor the description of the slots.
+    """
+    *prepare, regression = stages
+    spark = samples.sparkSession
+    vectors = training_vectors(PipelineModel(prepare).transform(samples))
+    with passing_dir(spark, "training-vectors") as path:
+        vectors.write.parquet(path)
+        return PipelineModel([*prepare, regression.fit(spark.read.schema(vectors.schema).parquet(path))])
+
+
 def fit(samples: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
     """Fit the redemption model; the same model as ``redemption_pipeline``, solved on the slots in use.
 
@@ -97,7 +121,7 @@ def fit(samples: DataFrame, settings: ModelSettings = ModelSettings()) -> Pipeli
     hasher = _hasher(settings)
     slots = used_slots(hasher.transform(samples))
     if len(slots) > MOST_PICKED_SLOTS:
-        return redemption_pipeline(settings).fit(samples)
+        return _fit_stages(redemption_pipeline(settings).getStages(), samples)
     stages = [hasher]
     if slots:
         stages.append(VectorSlicer(inputCol="hashed", outputCol="hashed_used", indices=slots))
@@ -105,13 +129,13 @@ def fit(samples: DataFrame, settings: ModelSettings = ModelSettings()) -> Pipeli
     else:
         stages.append(VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="features"))
     stages.append(_regression(settings))
-    return Pipeline(stages=stages).fit(samples)
+    return _fit_stages(stages, samples)
 
 
 def fit_numeric(samples: DataFrame, columns: list[str], settings: ModelSettings = ModelSettings()) -> PipelineModel:
     """The same regression over numeric ``columns`` alone, without hashed ids."""
     assembler = VectorAssembler(inputCols=columns, outputCol="features")
-    return Pipeline(stages=[assembler, _regression(settings)]).fit(samples)
+    return _fit_stages([assembler, _regression(settings)], samples)
 
 
 def hashed_width(model: PipelineModel) -> int:

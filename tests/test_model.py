@@ -143,3 +143,12 @@ def test_history_predicts_june(spark, sf001):
     assert set(found) == {"ids", "history"}
     assert found["ids"][1:3] == found["history"][1:3] and found["ids"]["n_test"] >= 1000
     assert found["ids"]["auc"] >= 0.58 and found["history"]["auc"] >= 0.65
+
+
+def test_training_vectors_carry_no_description_of_slots(samples):
+    prepare = model.PipelineModel(model.redemption_pipeline(SMALL).getStages()[:2])
+    prepared = prepare.transform(samples)
+    vectors = model.training_vectors(prepared)
+    assert len(str(prepared.schema["features"].metadata)) > SMALL.hash_slots
+    assert vectors.columns == ["label", "features"] and vectors.schema["features"].metadata == {}
+    assert vectors.exceptAll(prepared.select("label", "features")).isEmpty()
