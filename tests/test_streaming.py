@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 from couponlens.operators import consumption, online_quality, usage
@@ -56,6 +57,20 @@ def test_counts_and_restart(spark, tmp_dir):
     assert got == want
 
 
+def test_running_totals_have_a_part_for_each_core(spark, tmp_dir):
+    _land(spark, tmp_dir, FILES)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        query = jobs.start_coupon_usage_counts(online_line_stream(spark, f"{tmp_dir}/landing"), f"{tmp_dir}/out", f"{tmp_dir}/ckpt")
+        query.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = {state["numShufflePartitions"] for p in query.recentProgress for state in json.loads(p.json)["stateOperators"]}
+    assert parts == {max(8, spark.sparkContext.defaultParallelism)}
+
+
 def test_merchant_upsert_and_top10(spark, tmp_dir):
     _land(spark, tmp_dir, FILES)
     jobs.create_merchant_table(spark, "stream_merchants")
