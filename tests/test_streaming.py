@@ -6,6 +6,8 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from couponlens.operators import consumption, online_quality, usage
 from couponlens.sources.online import positional_scan, with_merchant_id
 from couponlens.streaming import jobs
@@ -71,6 +73,18 @@ def test_running_totals_have_a_part_for_each_core(spark, tmp_dir):
     assert parts == {max(8, spark.sparkContext.defaultParallelism)}
 
 
+def test_upsert_leaves_one_file_for_each_bucket(spark):
+    table = "couponlens.upserted_buckets"
+    jobs.create_merchant_table(spark, table, buckets=4)
+    for first in (0, 500):
+        ids = spark.range(first, first + 1000, numPartitions=8).select(F.col("id").cast("int").alias("Merchant_id"))
+        changed = ids.select("Merchant_id", *[F.lit(first).cast("bigint").alias(c) for c in ("Negative", "Normal", "Positive")])
+        jobs.upsert_merchants(spark, changed, table, buckets=4)
+    rows = jobs.read_merchant_table(spark, table)
+    assert {tuple(r) for r in rows.collect()} == {(i, *[0 if i < 500 else 500] * 3) for i in range(1500)}
+    assert rows.count() == 1500 and len(spark.table(table).inputFiles()) == 4
+
+
 def test_merchant_upsert_and_top10(spark, tmp_dir):
     _land(spark, tmp_dir, FILES)
     jobs.create_merchant_table(spark, "stream_merchants")
