@@ -18,15 +18,16 @@ from __future__ import annotations
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,18 +93,18 @@ def training_vectors(prepared: DataFrame) -> DataFrame:
     return prepared.select("label", F.col("features").alias("features", metadata={}))
 
 
-def _fit_stages(stages: list, samples: DataFrame) -> PipelineModel:
-    """Fit the regression, the last of ``stages``; the ones before it only prepare its vectors.
+def _fit_stages(prepare: list, regressions: list[LogisticRegression], samples: DataFrame) -> list[PipelineModel]:
+    """Fit each regression on the vectors that the ``prepare`` stages make.
 
-    The vectors are saved and read again for the fit, so its many short steps
-    carry neither the plan that made them nor the description of the slots.
+    The vectors are saved once and read again for the fits, so their many short
+    steps carry neither the plan that made them nor the description of the slots.
     """
-    *prepare, regression = stages
     spark = samples.sparkSession
     vectors = training_vectors(PipelineModel(prepare).transform(samples))
     with passing_dir(spark, "training-vectors") as path:
         vectors.write.parquet(path)
-        return PipelineModel([*prepare, regression.fit(spark.read.schema(vectors.schema).parquet(path))])
+        saved = spark.read.schema(vectors.schema).parquet(path)
+        return fit_many(regressions, lambda regression: PipelineModel([*prepare, regression.fit(saved)]))
 
 
 def fit(samples: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
@@ -118,24 +119,31 @@ def fit(samples: DataFrame, settings: ModelSettings = ModelSettings()) -> Pipeli
     there are distinct hashed ids, not ``hash_slots``. Large data use most
     slots; then nothing is left out, and the full width is fitted as it is.
     """
+    return fit_penalties(samples, [settings.reg_param], settings)[0]
+
+
+def fit_penalties(
+    samples: DataFrame, penalties: list[float], settings: ModelSettings = ModelSettings()
+) -> list[PipelineModel]:
+    """The model of ``fit`` for each penalty; all are solved on the same vectors, which are made once."""
+    regressions = [_regression(replace(settings, reg_param=penalty)) for penalty in penalties]
     hasher = _hasher(settings)
     slots = used_slots(hasher.transform(samples))
     if len(slots) > MOST_PICKED_SLOTS:
-        return _fit_stages(redemption_pipeline(settings).getStages(), samples)
+        return _fit_stages(redemption_pipeline(settings).getStages()[:-1], regressions, samples)
     stages = [hasher]
     if slots:
         stages.append(VectorSlicer(inputCol="hashed", outputCol="hashed_used", indices=slots))
         stages.append(VectorAssembler(inputCols=["hashed_used", *NUMERIC_FEATURES], outputCol="features"))
     else:
         stages.append(VectorAssembler(inputCols=NUMERIC_FEATURES, outputCol="features"))
-    stages.append(_regression(settings))
-    return _fit_stages(stages, samples)
+    return _fit_stages(stages, regressions, samples)
 
 
 def fit_numeric(samples: DataFrame, columns: list[str], settings: ModelSettings = ModelSettings()) -> PipelineModel:
     """The same regression over numeric ``columns`` alone, without hashed ids."""
     assembler = VectorAssembler(inputCols=columns, outputCol="features")
-    return _fit_stages([assembler, _regression(settings)], samples)
+    return _fit_stages([assembler], [_regression(settings)], samples)[0]
 
 
 def hashed_width(model: PipelineModel) -> int:
@@ -171,6 +179,38 @@ def assign_fold(samples: DataFrame, folds: int = 5, seed: int = SEED) -> DataFra
     return samples.withColumn("fold", (F.pmod(_sample_hash(seed, "fold"), F.lit(folds)) + 1).cast("int"))
 
 
+def stored_slots(vector: Column) -> Column:
+    """The slots of a vector's stored values; ``vector`` is read by its fields."""
+    return F.when(vector["type"] == 0, vector["indices"]).otherwise(F.sequence(F.lit(0), F.size(vector["values"]) - 1))
+
+
+def score(model: PipelineModel, samples: DataFrame) -> DataFrame:
+    """``model.transform`` with the margins looked up slot by slot: adds ``rawPrediction`` and ``probability``.
+
+    A fit that leaves many slots unused keeps its weights sparse, and the
+    regression's own ``transform`` then passes over all weights for every row.
+    Here a row costs only as much as the values it stores.
+    """
+    *prepare, regression = model.stages
+    weights, intercept = regression.coefficients.toArray(), float(regression.intercept)
+
+    @F.pandas_udf("double")
+    def margin(slots: pd.Series, values: pd.Series) -> pd.Series:
+        if slots.empty:
+            return pd.Series(dtype="float64")
+        rows = np.repeat(np.arange(len(slots)), slots.map(len))
+        products = weights[np.concatenate(slots.to_list())] * np.concatenate(values.to_list())
+        return pd.Series(np.bincount(rows, products, len(slots)) + intercept)
+
+    vector = F.unwrap_udt("features")
+    scored = PipelineModel(prepare).transform(samples).withColumn("_margin", margin(stored_slots(vector), vector["values"]))
+    m = F.col("_margin")
+    chance = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+    return scored.withColumns(
+        {"rawPrediction": array_to_vector(F.array(-m, m)), "probability": array_to_vector(F.array(F.lit(1.0) - chance, chance))}
+    ).drop("_margin")
+
+
 def probability_of_use(scored: DataFrame) -> Column:
     """The predicted chance of label 1, from the model's probability vector."""
     return vector_to_array(F.col("probability"))[1]
@@ -215,7 +255,7 @@ def validation_run(
     train = sided.where(F.col("side") == "train")
     valid = sided.where(F.col("side") == "valid")
     model = fit(train, settings)
-    scored = persisted(model.transform(valid).select("label", "rawPrediction", "probability"))
+    scored = persisted(score(model, valid).select("label", "rawPrediction", "probability"))
     n = sided.groupBy("side").count().collect()
     sizes = {r["side"]: r["count"] for r in n}
     return {
@@ -241,10 +281,9 @@ def feature_std(features: DataFrame, col: str = "features") -> np.ndarray:
     zeros that sparse vectors leave out are added from the number of rows.
     """
     v = F.unwrap_udt(col)
-    slots = F.when(v["type"] == 0, v["indices"]).otherwise(F.sequence(F.lit(0), F.size(v["values"]) - 1))
     width = F.when(v["type"] == 0, v["size"]).otherwise(F.size(v["values"]))
     rows, size = features.agg(F.count(F.lit(1)), F.max(width)).first()
-    cells = features.select(F.explode(F.arrays_zip(slots.alias("slot"), v["values"].alias("value"))).alias("cell"))
+    cells = features.select(F.explode(F.arrays_zip(stored_slots(v).alias("slot"), v["values"].alias("value"))).alias("cell"))
     found = (
         cells.groupBy(F.col("cell.slot").alias("slot"))
         .agg(F.count(F.lit(1)).alias("n"), F.avg("cell.value").alias("mean"), F.var_pop("cell.value").alias("var"))
@@ -264,24 +303,27 @@ class FitReport:
     coef_norm: float
 
 
-def objective_report(model: PipelineModel, samples: DataFrame, reg_param: float) -> FitReport:
+def objective_report(
+    model: PipelineModel, samples: DataFrame, reg_param: float, std: np.ndarray | None = None
+) -> FitReport:
     """The value the fit reached on its own objective, recomputed over the samples.
 
     Objective: mean log loss plus ``reg_param / 2`` times the sum of squared
     standardized weights ``(w_j * s_j)^2``; the intercept is not penalized.
     The loss is a distributed mean of a numerically stable log loss from the
     margin; the penalty needs only the weights and slot deviations, both the
-    size of the model.
+    size of the model. ``std`` gives the deviations if they are known, as they
+    are the same for every model on the same vectors.
     """
     lr = model.stages[-1]
-    assembled = model.transform(samples)
+    assembled = score(model, samples)
     margin = vector_to_array(F.col("rawPrediction"))[1]
     y = F.col("label")
     # log(1 + exp(-m)) for label 1 and log(1 + exp(m)) for label 0, without overflow.
     signed = F.when(y == 1.0, margin).otherwise(-margin)
     loss = F.greatest(-signed, F.lit(0.0)) + F.log1p(F.exp(-F.abs(signed)))
     agg = assembled.agg(F.count(F.lit(1)).alias("n"), F.avg(loss).alias("loss")).first()
-    std = feature_std(assembled)
+    std = feature_std(assembled) if std is None else std
     w = lr.coefficients.toArray()
     scaled = w * std
     penalty_sq = float(np.dot(scaled, scaled))
@@ -339,7 +381,7 @@ def predictions(
     columns: tuple[str, ...] = ("User_id", "Coupon_id", "Date_received"),
 ) -> DataFrame:
     """One prediction per receipt: ``columns`` of the receipt and the rounded chance of use."""
-    scored = model.transform(features)
+    scored = score(model, features)
     return scored.select(*columns, F.round(probability_of_use(scored), digits).alias("Probability"))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
@@ -39,8 +40,6 @@ def train_validation_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str, hash_slots: int = model.HASH_SLOTS) -> DataFrame:
     """Each training sample's feature vector, summarized: size, hashed slot sum and non-zeros, numeric slots."""
     fitted_stages = model.redemption_pipeline(ModelSettings(hash_slots=hash_slots)).getStages()[:2]
-    from pyspark.ml import PipelineModel
-
     assembled = PipelineModel(fitted_stages).transform(_samples(spark, data_dir))
     return model.vector_stats(assembled, hash_slots)
 
@@ -158,7 +157,7 @@ def hash_width_sweep(spark: SparkSession, data_dir: str, slots: list[int] | None
 
     def run(width: int) -> tuple:
         fitted = model.fit(train, ModelSettings(hash_slots=width))
-        return (width, width + len(features.NUMERIC_FEATURES), model.roc_auc(fitted.transform(valid)))
+        return (width, width + len(features.NUMERIC_FEATURES), model.roc_auc(model.score(fitted, valid)))
 
     rows = model.fit_many(slots or SWEEP_SLOTS, run)
     sided.unpersist()
@@ -171,12 +170,16 @@ def regularization_sweep(spark: SparkSession, data_dir: str, regs: list[float] |
     train = model.persisted(sided.where(F.col("side") == "train"))
     valid = sided.where(F.col("side") == "valid")
 
-    def run(reg: float) -> tuple:
-        fitted = model.fit(train, ModelSettings(reg_param=reg))
-        report = model.objective_report(fitted, train, reg)
-        return (float(reg), model.roc_auc(fitted.transform(valid)), report.coef_norm)
+    regs = regs or SWEEP_REGS
+    fits = model.fit_penalties(train, regs)
+    std = model.feature_std(PipelineModel(fits[0].stages[:-1]).transform(train))
+
+    def run(job: tuple) -> tuple:
+        reg, fitted = job
+        report = model.objective_report(fitted, train, reg, std)
+        return (float(reg), model.roc_auc(model.score(fitted, valid)), report.coef_norm)
 
-    rows = model.fit_many(regs or SWEEP_REGS, run)
+    rows = model.fit_many([*zip(regs, fits)], run)
     train.unpersist()
     sided.unpersist()
     return _frame(spark, rows, [("reg", DoubleType()), ("auc", DoubleType()), ("coef_norm", DoubleType())])
@@ -189,7 +192,7 @@ def cross_validated_auc(spark: SparkSession, data_dir: str, folds: int = 5) -> D
     def run(k: int) -> tuple:
         held = assigned.where(F.col("fold") == k)
         fitted = model.fit(assigned.where(F.col("fold") != k))
-        return (k, held.count(), model.roc_auc(fitted.transform(held)))
+        return (k, held.count(), model.roc_auc(model.score(fitted, held)))
 
     rows = model.fit_many(list(range(1, folds + 1)), run)
     assigned.unpersist()
@@ -212,7 +215,7 @@ def redemption_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
     n_train, n_test = train.count(), test.count()
 
     def run(name: str) -> tuple:
-        auc = model.roc_auc(fits[name]().transform(test)) if n_train and n_test else None
+        auc = model.roc_auc(model.score(fits[name](), test)) if n_train and n_test else None
         return (name, n_train, n_test, auc)
 
     rows = model.fit_many(list(fits), run)

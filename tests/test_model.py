@@ -152,3 +152,15 @@ def test_training_vectors_carry_no_description_of_slots(samples):
     assert len(str(prepared.schema["features"].metadata)) > SMALL.hash_slots
     assert vectors.columns == ["label", "features"] and vectors.schema["features"].metadata == {}
     assert vectors.exceptAll(prepared.select("label", "features")).isEmpty()
+
+
+def test_penalties_share_their_vectors_and_rows_score_as_in_the_model(samples, monkeypatch):
+    saved = []
+    monkeypatch.setattr(model, "training_vectors", lambda df, make=model.training_vectors: saved.append(1) or make(df))
+    for fitted in model.fit_penalties(samples, [0.01, 1.0], SMALL):
+        want = fitted.transform(samples).select(*samples.columns, model.probability_of_use(samples).alias("p"))
+        got = model.score(fitted, samples).select(*samples.columns, model.probability_of_use(samples).alias("p"))
+        gaps = got.groupBy(*samples.columns).agg(F.max("p").alias("p")).collect()
+        known = {tuple(r)[:-1]: r["p"] for r in want.collect()}
+        assert len(gaps) == len(known) and all(r["p"] == pytest.approx(known[tuple(r)[:-1]], abs=1e-12) for r in gaps)
+    assert len(saved) == 1
