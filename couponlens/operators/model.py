@@ -184,12 +184,26 @@ def stored_slots(vector: Column) -> Column:
     return F.when(vector["type"] == 0, vector["indices"]).otherwise(F.sequence(F.lit(0), F.size(vector["values"]) - 1))
 
 
+def assembled_values(model: PipelineModel) -> tuple[Column, Column]:
+    """Slots and values of a row's feature vector, read from the columns that the vector is assembled from."""
+    width, inputs = hashed_width(model), model.stages[-2].getInputCols()
+    numeric = inputs[1:] if width else inputs
+    slots = F.array(*[F.lit(width + i) for i in range(len(numeric))])
+    values = F.array(*[F.col(c).cast("double") for c in numeric])
+    if not width:
+        return slots, values
+    hashed = F.unwrap_udt(inputs[0])
+    return F.concat(stored_slots(hashed), slots), F.concat(hashed["values"], values)
+
+
 def score(model: PipelineModel, samples: DataFrame) -> DataFrame:
     """``model.transform`` with the margins looked up slot by slot: adds ``rawPrediction`` and ``probability``.
 
     A fit that leaves many slots unused keeps its weights sparse, and the
     regression's own ``transform`` then passes over all weights for every row.
-    Here a row costs only as much as the values it stores.
+    Here a row costs only as much as the values it stores. The assembled vector
+    is not needed for it: unless the caller reads ``features``, no task gets the
+    description of every slot that assembling adds.
     """
     *prepare, regression = model.stages
     weights, intercept = regression.coefficients.toArray(), float(regression.intercept)
@@ -202,8 +216,7 @@ def score(model: PipelineModel, samples: DataFrame) -> DataFrame:
         products = weights[np.concatenate(slots.to_list())] * np.concatenate(values.to_list())
         return pd.Series(np.bincount(rows, products, len(slots)) + intercept)
 
-    vector = F.unwrap_udt("features")
-    scored = PipelineModel(prepare).transform(samples).withColumn("_margin", margin(stored_slots(vector), vector["values"]))
+    scored = PipelineModel(prepare).transform(samples).withColumn("_margin", margin(*assembled_values(model)))
     m = F.col("_margin")
     chance = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
     return scored.withColumns(
@@ -225,17 +238,22 @@ def roc_auc(
     pairs with a range shuffle and sums per partition, so no bins are merged
     and no rows meet in one task. A positive ``num_bins`` down-samples the
     curve to about that many points (faster, approximate). ``score_col`` may
-    be a vector (rawPrediction) or a plain double.
+    be a vector (rawPrediction) or a plain double. The scores are read several
+    times, so they are kept until the area is known.
     """
-    counts = scored.agg(
-        F.count_if(F.col(label_col) == 1.0).alias("pos"), F.count_if(F.col(label_col) != 1.0).alias("neg")
-    ).first()
-    if not counts or counts["pos"] == 0 or counts["neg"] == 0:
-        return None
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol=score_col, labelCol=label_col, metricName="areaUnderROC", numBins=num_bins
-    )
-    return float(evaluator.evaluate(scored))
+    pairs = persisted(scored.select(score_col, label_col))
+    try:
+        counts = pairs.agg(
+            F.count_if(F.col(label_col) == 1.0).alias("pos"), F.count_if(F.col(label_col) != 1.0).alias("neg")
+        ).first()
+        if not counts or counts["pos"] == 0 or counts["neg"] == 0:
+            return None
+        evaluator = BinaryClassificationEvaluator(
+            rawPredictionCol=score_col, labelCol=label_col, metricName="areaUnderROC", numBins=num_bins
+        )
+        return float(evaluator.evaluate(pairs))
+    finally:
+        pairs.unpersist()
 
 
 def persisted(df: DataFrame) -> DataFrame:

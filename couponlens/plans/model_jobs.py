@@ -14,7 +14,7 @@ from couponlens.operators import features, history, model, recommendations, stor
 from couponlens.operators.model import ModelSettings
 from couponlens.plans.inputs import offline, scoring
 from couponlens.sources import sinks
-from couponlens.sources.workspace import new_output_dir
+from couponlens.sources.workspace import new_output_dir, passing_dir
 
 SWEEP_SLOTS = [1 << 12, 1 << 14, 1 << 16, 1 << 18]
 SWEEP_REGS = [0.0001, 0.001, 0.01, 0.1, 1.0]
@@ -203,24 +203,26 @@ def redemption_history_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether past behaviour predicts the redemptions of June better than hashed ids: AUC of both models.
 
     Both train on receipts whose outcome was known before June. Without rows on
-    either side the AUC is NULL.
+    either side the AUC is NULL. The receipts with their history are saved once,
+    since both fits and both tests read them.
     """
     past = offline(spark, data_dir)
     samples = history.add_use_rates(history.add_history(features.training_samples(past), past))
     received = compact_date("Date_received")
-    train = model.persisted(samples.where(received <= F.lit(LAST_TRAINING_DAY)))
-    test = model.persisted(samples.where(received.between(*map(F.lit, TEST_MONTH))))
+    in_training, in_test = received <= F.lit(LAST_TRAINING_DAY), received.between(*map(F.lit, TEST_MONTH))
     known = [*features.NUMERIC_FEATURES, *history.HISTORY_COUNTS, *history.HISTORY_RATES]
-    fits = {"ids": lambda: model.fit(train), "history": lambda: model.fit_numeric(train, known)}
-    n_train, n_test = train.count(), test.count()
-
-    def run(name: str) -> tuple:
-        auc = model.roc_auc(model.score(fits[name](), test)) if n_train and n_test else None
-        return (name, n_train, n_test, auc)
-
-    rows = model.fit_many(list(fits), run)
-    train.unpersist()
-    test.unpersist()
+    with passing_dir(spark, "history-samples") as path:
+        samples.where(in_training | in_test).write.parquet(path)
+        saved = spark.read.schema(samples.schema).parquet(path)
+        train, test = saved.where(in_training), saved.where(in_test)
+        fits = {"ids": lambda: model.fit(train), "history": lambda: model.fit_numeric(train, known)}
+        n_train, n_test = train.count(), test.count()
+
+        def run(name: str) -> tuple:
+            auc = model.roc_auc(model.score(fits[name](), test)) if n_train and n_test else None
+            return (name, n_train, n_test, auc)
+
+        rows = model.fit_many(list(fits), run)
     return _frame(
         spark, rows, [("model", StringType()), ("n_train", LongType()), ("n_test", LongType()), ("auc", DoubleType())]
     )

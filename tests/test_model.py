@@ -164,3 +164,9 @@ def test_penalties_share_their_vectors_and_rows_score_as_in_the_model(samples, m
         known = {tuple(r)[:-1]: r["p"] for r in want.collect()}
         assert len(gaps) == len(known) and all(r["p"] == pytest.approx(known[tuple(r)[:-1]], abs=1e-12) for r in gaps)
     assert len(saved) == 1
+
+
+def test_scoring_leaves_out_the_assembled_vector(samples):
+    scored = model.score(model.fit(samples, SMALL), samples).select(model.probability_of_use(samples).alias("p"))
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    assert "hashed" in plan and "features" not in plan
