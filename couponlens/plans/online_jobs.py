@@ -209,7 +209,7 @@ def online_log_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         "reason",
         outcome.alias("outcome"),
     ).where(F.col("outcome").isNotNull())
-    sinks.write_parquet(rows, f"{out}/online_ingest", partition_by=["outcome"])
+    sinks.write_parquet(rows, f"{out}/online_ingest", partition_by=["outcome"], open_files=2)
     return read_online_typed(spark, out)
 
 

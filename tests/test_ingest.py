@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from couponlens.operators import online_quality
@@ -28,3 +29,11 @@ def test_offline_ingest_accounts_for_every_row(spark, odd, tmp_dir):
     assert quarantine.where(F.col("failing_column").isNull()).count() == 0
     months = {r[0] for r in typed.select("recv_month").distinct().collect()}
     assert all(m is None or (len(m) == 7 and m[4] == "-") for m in months)
+
+
+def test_ingest_writes_both_outcomes_without_sorting(spark, sf0001, tmp_dir, monkeypatch):
+    name, write, seen = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(name)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args: seen.append(spark.conf.get(name)) or write(*args))
+    online_jobs.online_log_ingest(spark, sf0001, tmp_dir)
+    assert seen == ["2"] and spark.conf.get(name) == before
