@@ -96,3 +96,9 @@ def test_python_float_text_matches_repr(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     for x, text in df.select("x", python_float_text("x")).collect():
         assert text == repr(x)
+
+
+def test_white_space_around_numbers_needs_no_pattern_replacement(spark):
+    got = _one_column(spark, [" \t\n\x0b\f\r7\r\f\x0b\n\t ", " 7", "7 7"]).select(merchant_int("v").alias("m"))
+    assert [r["m"] for r in got.collect()] == [7, None, None]
+    assert "regexp_replace" not in got._jdf.queryExecution().optimizedPlan().toString()
