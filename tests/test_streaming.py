@@ -155,3 +155,16 @@ def test_snapshots_give_the_same_counts(spark, tmp_dir):
     got = sorted(map(tuple, jobs.read_coupon_usage_counts(spark, f"{tmp_dir}/out").collect()))
     want = sorted(map(tuple, usage.coupon_usage_counts(positional_scan(_batch_lines(spark, FILES))).collect()))
     assert got == want
+
+
+def test_local_checkpoints_are_renamed_without_other_processes(spark, tmp_dir):
+    _land(spark, tmp_dir, FILES[:1])
+    seen = []
+
+    def note(batch, _):
+        seen.append((batch.count(), batch.sparkSession.conf.get(jobs.CHECKPOINT_FILES_CONF, None)))
+
+    counts = jobs.coupon_counts(online_line_stream(spark, f"{tmp_dir}/landing"))
+    jobs._start(counts, "settings", f"{tmp_dir}/ckpt", None, batch_fn=note).awaitTermination()
+    assert seen == [(1, jobs.LOCAL_CHECKPOINT_FILES)]
+    assert spark.conf.get(jobs.CHECKPOINT_FILES_CONF, None) is None
